@@ -14,7 +14,6 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditflow.functions.text import rupiah_amount, strip_ws
 
 # Statement labels, in document order, and the figure column each one fills.
 LINE_ITEMS = [
@@ -104,70 +103,80 @@ COLON_LINE = r"(?s)^([^:]*):(.*)$"
 
 # -- statement text -> figures ------------------------------------------------
 
-def statement_lines(text: Column) -> Column:
-    """The text's lines, each trimmed, as an array of (label in lower case, amount text)."""
-    lines = F.split(text, r"\r\n|\r|\n")
+STRIP = r"^\s+|\s+$"
 
-    def parse(line: Column) -> Column:
-        line = strip_ws(line)
-        is_row = line.rlike(TABLE_ROW)
-        label = F.when(is_row, strip_ws(F.regexp_extract(line, TABLE_ROW, 1))).otherwise(
-            F.regexp_extract(line, COLON_LINE, 1))
-        amount = F.when(is_row, F.regexp_extract(line, TABLE_ROW, 2)).otherwise(
-            F.regexp_extract(line, COLON_LINE, 2))
-        has_label = is_row | line.contains(":")
-        return F.struct(F.when(has_label, F.lower(label)).alias("label"), amount.alias("amount"))
 
-    return F.transform(lines, parse)
+def _rupiah_sql(amount: str) -> str:
+    """SQL reading amount text as whole rupiah: drop every 'Rp ' and '.', trim, then a signed whole number."""
+    cleaned = f"regexp_replace(replace(replace({amount}, 'Rp ', ''), '.', ''), r'{STRIP}', '')"
+    return f"CASE WHEN {cleaned} RLIKE r'^[+-]?[0-9]+$' THEN try_cast({cleaned} AS DECIMAL(38,0)) END"
 
 
-def figure(parsed_lines: Column, label: str) -> Column:
+def statement_lines_sql(text: str) -> str:
+    """SQL turning a text into its trimmed lines, each as (label in lower case, amount text).
+
+    A line is a table row ``| label | amount |`` (cells trimmed) or ``label: amount``.
+    """
+    trimmed = f"transform(split({text}, r'\r\n|\r|\n'), raw -> regexp_replace(raw, r'{STRIP}', ''))"
+    row = f"line RLIKE r'{TABLE_ROW}'"
+    label = (f"CASE WHEN {row} THEN lower(regexp_replace(regexp_extract(line, r'{TABLE_ROW}', 1), r'{STRIP}', '')) "
+             f"WHEN instr(line, ':') > 0 THEN lower(regexp_extract(line, r'{COLON_LINE}', 1)) END")
+    amount = (f"CASE WHEN {row} THEN regexp_extract(line, r'{TABLE_ROW}', 2) "
+              f"ELSE regexp_extract(line, r'{COLON_LINE}', 2) END")
+    return f"transform({trimmed}, line -> named_struct('label', {label}, 'amount', {amount}))"
+
+
+def statement_lines(text: Column | str) -> Column:
+    """The text's lines as an array of (label, amount) structs; ``text`` names a column."""
+    return F.expr(statement_lines_sql(text if isinstance(text, str) else "extracted_layout"))
+
+
+def figure_sql(lines: str, label: str) -> str:
+    first = f"try_element_at(filter({lines}, p -> p.label = '{label.lower()}'), 1).amount"
+    return _rupiah_sql(first)
+
+
+def figure(parsed_lines: Column | str, label: str) -> Column:
     """The amount on the first line labelled ``label`` (any case), DECIMAL(38,0); NULL if unreadable or absent."""
-    wanted = label.lower()
-    first = F.try_element_at(F.filter(parsed_lines, lambda p: p["label"] == F.lit(wanted)), F.lit(1))
-    return rupiah_amount(first["amount"])
+    return F.expr(figure_sql(parsed_lines if isinstance(parsed_lines, str) else "_lines", label))
 
 
 # -- figures -> points ---------------------------------------------------------
 
-def _fraction(text: str) -> Fraction:
-    return Fraction(text)
+def _rung_sql(op: str, threshold: str, numerator: str, denominator: str | None) -> str:
+    if op == "any":
+        return f"{numerator} IS NOT NULL"
+    t = Fraction(threshold)
+    if denominator is None:
+        return f"try_multiply({numerator}, {t.denominator}) {op} {t.numerator}"
+    return (f"({denominator} > 0 AND try_multiply({numerator}, {t.denominator}) "
+            f"{op} try_multiply({denominator}, {t.numerator}))")
 
 
-def _compare(op: str, left: Column, right: Column) -> Column:
-    return {">=": left >= right, ">": left > right, "<=": left <= right, "<": left < right}[op]
+def metric_points_sql(numerator: str, denominator: str | None, rungs) -> str:
+    """SQL for one metric: the first rung met, else 0; NULL figures or a denominator <= 0 earn 0."""
+    whens = " ".join(f"WHEN {_rung_sql(op, threshold, numerator, denominator)} THEN {points}"
+                     for op, threshold, points in rungs)
+    return f"CASE {whens} ELSE 0 END"
 
 
-def metric_points(numerator: str, denominator: str | None, rungs) -> Column:
-    """Points of one metric: the first rung met, else 0; NULL figures or a denominator <= 0 earn 0."""
-    num = F.col(numerator)
-    expr = None
-    for op, threshold, points in rungs:
-        if op == "any":
-            cond = num.isNotNull()
-        else:
-            t = _fraction(threshold)
-            if denominator is None:
-                cond = _compare(op, F.try_multiply(num, F.lit(t.denominator)), F.lit(t.numerator))
-            else:
-                den = F.col(denominator)
-                cond = (den > 0) & _compare(
-                    op, F.try_multiply(num, F.lit(t.denominator)), F.try_multiply(den, F.lit(t.numerator)))
-        expr = F.when(cond, F.lit(points)) if expr is None else expr.when(cond, F.lit(points))
-    return F.coalesce(expr.otherwise(F.lit(0)), F.lit(0))
+def any_figure_sql() -> str:
+    return "(" + " OR ".join(f"{c} IS NOT NULL" for c in FIGURES) + ")"
 
 
 def any_figure() -> Column:
-    return F.greatest(*[F.col(c).isNotNull() for c in FIGURES])
+    return F.expr(any_figure_sql())
+
+
+def area_points_sql(area: str) -> str:
+    """SQL summing an area's metric points as INT; NULL when the statement has no readable figure at all."""
+    total = " + ".join(metric_points_sql(num, den, rungs) for num, den, rungs in SCORECARD[area])
+    return f"CASE WHEN {any_figure_sql()} THEN CAST({total} AS INT) END"
 
 
 def area_points(area: str) -> Column:
-    """Sum of an area's metric points, INT; NULL when the statement has no readable figure at all."""
-    total = None
-    for numerator, denominator, rungs in SCORECARD[area]:
-        points = metric_points(numerator, denominator, rungs)
-        total = points if total is None else total + points
-    return F.when(any_figure(), total.cast("int"))
+    """An area's points as one native expression compiled from the ladder data."""
+    return F.expr(area_points_sql(area))
 
 
 def score_units() -> Column:

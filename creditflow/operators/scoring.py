@@ -21,11 +21,11 @@ def statement_line_items(docs: DataFrame, keep: tuple[str, ...] = (), key: str =
     ``Label: amount`` (label compared ignoring case); the first matching line
     wins even when its amount is unreadable.  ``key`` and ``keep`` columns are carried.
     """
-    lines = docs.select(key, *keep, sc.statement_lines(F.col("extracted_layout")).alias("_lines"))
+    lines = docs.select(key, *keep, sc.statement_lines("extracted_layout").alias("_lines"))
     # The figures leave through a one-row generator: its outputs are plain attributes, so
     # predicates and projections above (area points reference each figure many times)
     # can never inline the text parsing, and every statement is parsed exactly once.
-    figures = F.struct(*[sc.figure(F.col("_lines"), label).alias(column) for label, column in sc.LINE_ITEMS])
+    figures = F.struct(*[sc.figure("_lines", label).alias(column) for label, column in sc.LINE_ITEMS])
     return lines.select(key, *keep, F.inline(F.array(figures)))
 
 

@@ -6,27 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from creditflow.functions.text import http_time_utc, industry_key, ledger_time_utc, month_text, rupiah_amount
+from creditflow.functions.text import http_time_utc, industry_key, ledger_time_utc, month_text
 from creditflow.operators.documents import LEDGER_COLUMNS, PROCESSED
-from creditflow.operators.scoring import DECISION_COLUMNS
-
-def decisions_with_applications(decisions: DataFrame, applications: DataFrame) -> DataFrame:
-    """Rule decisions joined back to their application rows by id (text on one side, number on the other)."""
-    apps = applications.select(F.col("id").cast("string").alias("id"), "industry", "num_employees", "loan_amount",
-                               "created_at")
-    return decisions.select(*DECISION_COLUMNS).join(apps, "id", "inner")
-
 
 def grade_mix_by_industry(decided: DataFrame) -> DataFrame:
     """Matched applicants and requested amounts per (industry, grade)."""
     return (decided.groupBy(industry_key(F.col("industry")).alias("industry_key"), "grade")
             .agg(F.count(F.lit(1)).alias("applications"),
-                 F.sum(rupiah_amount(F.col("loan_amount"))).cast("decimal(38,0)").alias("requested_total")))
+                 F.sum("loan_amount_numeric").cast("decimal(38,0)").alias("requested_total")))
 
 
 def loan_exposure_by_grade(decided: DataFrame) -> DataFrame:
     """Requested totals and offered terms per risk grade, NULL grade included."""
-    amount = rupiah_amount(F.col("loan_amount"))
+    amount = F.col("loan_amount_numeric")
     return (decided.groupBy("grade")
             .agg(F.count(F.lit(1)).alias("applications"),
                  F.count(amount).alias("readable_amounts"),
@@ -60,35 +52,31 @@ def score_quantiles_by_industry(decided: DataFrame, accuracy: int = 10000) -> Da
                     F.col("q")[2].cast("double").alias("q75")))
 
 
-def monthly_intake_funnel(applications: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Applications per month through file attached, matched, scored, eligible and good-borrower stages."""
-    flags = decisions.select(
-        F.col("id").cast("bigint").alias("id"), F.lit(True).alias("_matched"),
-        F.col("score").isNotNull().alias("_scored"),
-        F.col("grade").isin("A", "B", "C", "D").alias("_eligible"),
-        (F.col("classify_borrower") == "Good Borrower").alias("_good"))
-    rows = applications.select("id", "file_hash", "created_at").join(flags, "id", "left")
-    return (rows.groupBy(month_text(F.col("created_at")).alias("month"))
+def monthly_intake_funnel(decided: DataFrame) -> DataFrame:
+    """Applications per month through file attached, matched, scored, eligible and good-borrower stages.
+
+    ``decided`` holds every application with its decision columns (NULL when unmatched).
+    """
+    return (decided.groupBy(month_text(F.col("created_at")).alias("month"))
             .agg(F.count(F.lit(1)).alias("applications"),
                  F.count("file_hash").alias("with_file"),
-                 F.count(F.when(F.col("_matched"), 1)).alias("matched"),
-                 F.count(F.when(F.col("_scored"), 1)).alias("scored"),
-                 F.count(F.when(F.col("_eligible"), 1)).alias("eligible"),
-                 F.count(F.when(F.col("_good"), 1)).alias("good_borrowers")))
+                 F.count("file_name").alias("matched"),
+                 F.count("score").alias("scored"),
+                 F.count(F.when(F.col("grade").isin("A", "B", "C", "D"), 1)).alias("eligible"),
+                 F.count(F.when(F.col("classify_borrower") == "Good Borrower", 1)).alias("good_borrowers")))
 
 
-def company_application_history(applications: DataFrame, decisions: DataFrame) -> DataFrame:
+def company_application_history(decided: DataFrame) -> DataFrame:
     """Per company: applications, distinct statements, first and last time, newest id and its grade."""
-    per_company = applications.groupBy("company_name").agg(
+    per_company = decided.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("applications"),
         F.countDistinct("file_hash").alias("distinct_statements"),
         F.min("created_at").alias("first_created"),
         F.max("created_at").alias("last_created"),
-        F.max("id").alias("latest_id"))
-    grades = decisions.select(F.col("id").cast("bigint").alias("latest_id"), F.col("grade").alias("latest_grade"))
-    return per_company.join(grades, "latest_id", "left").select(
-        "company_name", "applications", "distinct_statements", "first_created", "last_created", "latest_id",
-        "latest_grade")
+        F.max(F.struct(F.col("id").cast("bigint").alias("n"), F.col("grade"))).alias("latest"))
+    return per_company.select(
+        "company_name", "applications", "distinct_statements", "first_created", "last_created",
+        F.col("latest.n").alias("latest_id"), F.col("latest.grade").alias("latest_grade"))
 
 
 def top_applicant_companies(applications: DataFrame, top: int = 10) -> DataFrame:

@@ -78,18 +78,22 @@ def with_doc_key(parsed: DataFrame, key_mode: str = "first_hex", files: DataFram
     return keyed.where(F.col("doc_key").isNotNull())
 
 
-def latest_document(parsed: DataFrame, key_mode: str = "first_hex", files: DataFrame | None = None) -> DataFrame:
+def latest_document(parsed: DataFrame, key_mode: str = "first_hex", files: DataFrame | None = None,
+                    columns: tuple[str, ...] | None = None) -> DataFrame:
     """Newest parsed row per document key: greatest ``processed_at``, then greatest ``file_name``.
 
     Written as a max-of-struct aggregate rather than a ranking window, so Spark
     combines candidates map-side before the shuffle and a key held by many rows
     never lands whole in one task.  Exact repeats are the same candidate.
+    ``columns`` limits the ledger columns carried (all by default), so the scan
+    reads only what the caller needs.
     """
-    keyed = with_doc_key(parsed, key_mode, files)
-    rest = [c for c in LEDGER_COLUMNS if c not in ("processed_at", "file_name")]
+    wanted = list(columns or LEDGER_COLUMNS)
+    keyed = with_doc_key(parsed.select(*dict.fromkeys([*wanted, "processed_at", "file_name"])), key_mode, files)
+    rest = [c for c in wanted if c not in ("processed_at", "file_name")]
     best = keyed.groupBy("doc_key").agg(
         F.max(F.struct("processed_at", "file_name", *rest)).alias("doc"))
-    return best.select("doc_key", *[F.col(f"doc.{c}").alias(c) for c in LEDGER_COLUMNS])
+    return best.select("doc_key", *[F.col(f"doc.{c}").alias(c) for c in wanted])
 
 
 def stage_inventory(files: DataFrame) -> DataFrame:

@@ -26,11 +26,12 @@ def application_document_join(identity: DataFrame, parsed: DataFrame, key_mode:
     """Many-to-one inner join of applications to the latest parsed document of their key.
 
     Applications without a parsed document drop out; several applications may
-    share one document.  The document side is never broadcast (it carries the
-    full extracted text and grows with the data); a key shared by a large share
-    of applications is split by adaptive skew-join handling, since the document
-    side holds exactly one row per key.
+    share one document.  No broadcast is forced: the document side carries the
+    full text and grows with the data, so it is broadcast only when adaptive
+    execution measures it under the broadcast threshold at run time.  A key
+    shared by a large share of applications is split by adaptive skew-join
+    handling, since the document side holds exactly one row per key.
     """
-    latest = latest_document(parsed, key_mode, files).select("doc_key", "file_name", "extracted_layout", "processed_at")
+    latest = latest_document(parsed, key_mode, files, columns=("file_name", "extracted_layout", "processed_at"))
     apps = application_key(identity, key_mode)
     return apps.join(latest, "doc_key", "inner").select(*JOINED_COLUMNS)

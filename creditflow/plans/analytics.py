@@ -10,7 +10,7 @@ from creditflow.sources import tables
 
 
 def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.decisions_with_applications(common.decisions(spark, data_dir), tables.applications(spark, data_dir))
+    return common.decisions(spark, data_dir, keep=("industry", "num_employees", "loan_amount_numeric"))
 
 
 def grade_mix_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def grade_mix_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_intake_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly applications through the attached, matched, scored, eligible and good stages."""
-    return an.monthly_intake_funnel(tables.applications(spark, data_dir), common.decisions(spark, data_dir))
+    return an.monthly_intake_funnel(common.decided_applications(spark, data_dir, keep=("created_at",)))
 
 
 def loan_exposure_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def loan_exposure_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_application_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per applying company with its latest grade."""
-    return an.company_application_history(tables.applications(spark, data_dir), common.decisions(spark, data_dir))
+    return an.company_application_history(
+        common.decided_applications(spark, data_dir, keep=("company_name", "created_at")))
 
 
 def top_applicant_companies(spark: SparkSession, data_dir: str) -> DataFrame:

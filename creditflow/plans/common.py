@@ -9,8 +9,10 @@ applications is therefore read once, and the join shuffles numbers, not text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditflow.functions.scorecard import AREAS, FIGURES
+from creditflow.functions.text import hash_prefix
 from creditflow.operators.documents import latest_document, parsed_documents
 from creditflow.operators.factsheet import rule_factsheet
 from creditflow.operators.identity import identity_transform
@@ -45,7 +47,7 @@ def matched(spark: SparkSession, data_dir: str, key_mode: str = "first_hex") ->
 
 def document_scores(parsed: DataFrame) -> DataFrame:
     """Figures and area points of the latest document of every short key, each parsed once."""
-    latest = latest_document(parsed, "first_hex")
+    latest = latest_document(parsed, "first_hex", columns=("file_name", "extracted_layout"))
     figures = statement_line_items(latest, keep=("file_name",), key="doc_key")
     return area_scores(figures, keep=("file_name", *FIGURES), key="doc_key")
 
@@ -68,9 +70,30 @@ def areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored(spark, data_dir).select("id", *AREAS)
 
 
-def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule decision of every matched application (id, company, units, score, grade, terms, label)."""
-    return credit_decision(scored(spark, data_dir, keep=("company_name",)))
+def decisions(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rule decision of every matched application (id, company, units, score, grade, terms, label).
+
+    ``keep`` carries more identity columns through the same scan, for reports
+    that group decisions by application attributes.
+    """
+    carried = ("company_name", *[c for c in keep if c != "company_name"])
+    return credit_decision(scored(spark, data_dir, keep=carried), keep=carried)
+
+
+def decided_applications(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every application, matched or not, with its rule decision (NULL decision columns when unmatched).
+
+    One scan of the applications and a left join to the scored documents.
+    Applications without a file get a per-row placeholder key that no
+    document key can equal, so they spread evenly over the join instead of
+    piling into the one partition a NULL key would hash to.
+    """
+    placeholder = F.concat(F.lit("#"), F.col("id"))
+    apps = identity(spark, data_dir).select(
+        "id", "file_hash", *keep, F.coalesce(hash_prefix(F.col("file_hash")), placeholder).alias("doc_key"))
+    scored_docs = document_scores(parsed_documents(tables.ocr_ledger(spark, data_dir)))
+    rows = apps.join(scored_docs, "doc_key", "left").drop("doc_key")
+    return credit_decision(rows, keep=("file_hash", "file_name", *keep))
 
 
 def rule_factsheet_rows(identity_rows: DataFrame, parsed: DataFrame) -> DataFrame:

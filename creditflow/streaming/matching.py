@@ -133,3 +133,23 @@ def current_joined(store: TableStore) -> DataFrame:
 
 def current_factsheet(store: TableStore) -> DataFrame:
     return current_rows(store, FACTSHEET, FACTSHEET_SCHEMA)
+
+
+def stream_identity(applications: DataFrame, store: TableStore, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Keep the identity table current: a stateless append stream of cleaned applications."""
+    return (identity_transform(applications).writeStream
+            .foreachBatch(lambda batch, batch_id: store.append(IDENTITY, batch, batch_folder(batch_id)))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
+
+
+def stream_parsed(ledger: DataFrame, store: TableStore, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Keep the parsed table current: a stateless append stream of successful extractions."""
+    return (parsed_documents(ledger).writeStream
+            .foreachBatch(lambda batch, batch_id: store.append(PARSED, batch, batch_folder(batch_id)))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 minute"}))
+            .start())

@@ -31,17 +31,18 @@ def connected_labels(links: DataFrame, nodes: DataFrame, max_rounds: int = 100,
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     labels = nodes.select("id", F.col("id").alias("label"))
+    previous = None
     for round_no in range(1, max_rounds + 1):
         link_label = links.join(labels, "id").groupBy("link").agg(F.min("label").alias("link_label"))
         offered = links.join(link_label, "link").groupBy("id").agg(F.min("link_label").alias("offered"))
         updated = (labels.join(offered, "id", "left")
                    .select("id", F.least(F.col("label"), F.coalesce("offered", F.col("label"))).alias("label"),
                            (F.col("offered") < F.col("label")).alias("changed")))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
+        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
         changed = updated.where(F.col("changed")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("id", "label")
         if changed == 0:
             return labels

@@ -55,14 +55,18 @@ def form_payload() -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in FORM_FIELDS]), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
 
 
-def numbered(rows: DataFrame, base_id: F.Column, order_col: str = "post_id", buckets: int = 64) -> DataFrame:
+def numbered(rows: DataFrame, base_id: F.Column, order_col: str = "post_id", buckets: int | None = None) -> DataFrame:
     """Give rows distinct, dense ids above ``base_id`` without a global sort.
 
     Rows are spread over hash buckets of ``order_col``; a tiny aggregate counts
     each bucket, a running sum over the bucket counts gives each bucket's
     offset, and rows are numbered inside their bucket in ``order_col`` order.
-    The result depends only on the input rows, not on partitioning.
+    The result depends only on the input rows and ``buckets`` (by default the
+    session's shuffle width, so a bigger cluster numbers in more parallel
+    buckets); the offsets table has exactly ``buckets`` rows, so broadcasting
+    it is bounded by configuration, not by data.
     """
+    buckets = buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(F.col(order_col)), F.lit(buckets)))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

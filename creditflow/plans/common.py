@@ -45,6 +45,13 @@ def matched(spark: SparkSession, data_dir: str, key_mode: str = "first_hex") ->
                                       key_mode, files)
 
 
+def matched_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, file_name) of every matched application, without carrying statement text through the join."""
+    latest = latest_document(parsed_documents(tables.ocr_ledger(spark, data_dir)), "first_hex", columns=("file_name",))
+    apps = application_key(identity(spark, data_dir)).select("id", "doc_key")
+    return apps.join(latest, "doc_key", "inner").select("id", "file_name")
+
+
 def document_scores(parsed: DataFrame) -> DataFrame:
     """Figures and area points of the latest document of every short key, each parsed once."""
     latest = latest_document(parsed, "first_hex", columns=("file_name", "extracted_layout"))

@@ -68,7 +68,8 @@ def factsheet_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factsheet_rescore_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched applications whose factsheet is missing or stale and would need new model calls."""
-    return fs.factsheet_rescore_candidates(common.matched(spark, data_dir), tables.factsheet_replies(spark, data_dir))
+    return fs.factsheet_rescore_candidates(common.matched_documents(spark, data_dir),
+                                           tables.factsheet_replies(spark, data_dir))
 
 
 def model_score_parse(spark: SparkSession, data_dir: str) -> DataFrame:

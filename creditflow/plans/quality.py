@@ -38,7 +38,8 @@ def first_hex_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applications_without_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each unmatched application has no statement attached."""
-    return q.applications_without_statement(tables.applications(spark, data_dir), common.matched(spark, data_dir),
+    return q.applications_without_statement(tables.applications(spark, data_dir),
+                                            common.matched_documents(spark, data_dir),
                                             tables.ocr_ledger(spark, data_dir))
 
 

@@ -20,7 +20,7 @@ def query_function(name: str):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_query_matches_reference_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"

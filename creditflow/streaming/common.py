@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from creditflow import __version__
 from creditflow.session import checkpoint_root, tables_root
 from creditflow.sources.store import TableStore
 from creditflow.sources.tables import SCHEMAS
@@ -28,12 +29,14 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
 def job_locations(spark: SparkSession, job: str, source: str) -> tuple[str, TableStore]:
     """(checkpoint folder, output table store) of a streaming job reading ``source``.
 
-    Both are derived from the job name and the source location, so running the
-    same job over the same source again resumes from its checkpoint.
+    Both are derived from the job name, the package version and the source
+    location, so running the same job over the same source again resumes from
+    its checkpoint, while a release that changes a job's state starts clean.
     """
     tag = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
-    checkpoint = f"{checkpoint_root(spark)}/streams/{job}-{tag}"
-    store = TableStore(spark, f"{tables_root(spark)}/streams/{job}-{tag}")
+    folder = f"streams/{job}-v{__version__}-{tag}"
+    checkpoint = f"{checkpoint_root(spark)}/{folder}"
+    store = TableStore(spark, f"{tables_root(spark)}/{folder}")
     return checkpoint, store
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditflow.operators import quality as q
 from creditflow.operators.clusters import applicant_clusters as clusters_op
@@ -56,3 +57,22 @@ def late_application_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications grouped by shared statement bytes or contact details."""
     return clusters_op(tables.applications(spark, data_dir))
+
+
+def key_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which statement each application with a file matches under the short, suffix and content keys.
+
+    One row per application with a content hash: the matched file name under
+    each key (NULL when unmatched) and whether all three agree.  It shows the
+    applications the short key drops (digits in the company name) and any it
+    attaches to another statement (an 8-character collision).
+    """
+    apps = tables.applications(spark, data_dir).where(F.col("file_hash").isNotNull()).select(
+        F.col("id").cast("string").alias("id"))
+    out = apps
+    for mode, column in (("first_hex", "first_hex_file"), ("suffix", "suffix_file"), ("content", "content_file")):
+        matched = common.matched(spark, data_dir, mode).select("id", F.col("file_name").alias(column))
+        out = out.join(matched, "id", "left")
+    agree = (F.col("first_hex_file").eqNullSafe(F.col("suffix_file"))
+             & F.col("suffix_file").eqNullSafe(F.col("content_file")))
+    return out.select("id", "first_hex_file", "suffix_file", "content_file", agree.alias("agree"))

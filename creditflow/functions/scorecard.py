@@ -179,6 +179,22 @@ def area_points(area: str) -> Column:
     return F.expr(area_points_sql(area))
 
 
+def score_units_sql() -> str:
+    """SQL for the normalised weighted total in integer units (0 to 66000) over the six area columns."""
+    return "CAST(" + " + ".join(f"{area} * {UNITS_PER_POINT[area]}" for area in AREAS) + " AS INT)"
+
+
+def grade_sql(score: str) -> str:
+    """SQL for the risk grade of a score expression (NULL stays NULL)."""
+    return "CASE " + " ".join(f"WHEN {score} >= {lowest} THEN '{grade}'" for grade, lowest, *_ in GRADES) + " END"
+
+
+def term_sql(score: str, index: int) -> str:
+    """SQL for interest (1), loan-to-value (2) or term (3) of a score's grade; NULL for F or NULL."""
+    whens = " ".join(f"WHEN {score} >= {row[1]} THEN {row[index + 1]}" for row in GRADES if row[index + 1] is not None)
+    return f"CAST(CASE {whens} END AS INT)"
+
+
 def score_units() -> Column:
     """Normalised weighted total in integer units (0 to 66000) over the six area columns."""
     total = None

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.functions import scorecard as sc
-from creditflow.functions.replies import label_for_score
 
 DECISION_COLUMNS = [
     "id", "company_name", "score_units", "score", "grade",
@@ -40,17 +39,23 @@ def area_scores(items: DataFrame, keep: tuple[str, ...] = (), key: str = "id") -
 
 
 def credit_decision(areas: DataFrame, keep: tuple[str, ...] = ("company_name",)) -> DataFrame:
-    """Normalised weighted score, grade, loan terms and borrower label per application."""
-    scored = (areas
-              .withColumn("score_units", sc.score_units())
-              .withColumn("score", F.floor(F.col("score_units") / F.lit(sc.UNITS_PER_SCORE)).cast("int"))
-              .withColumn("grade", sc.grade_for(F.col("score"))))
-    return scored.select(
-        "id", *keep, "score_units", "score", "grade",
-        sc.term_for(F.col("grade"), 1).alias("interest_rate_pct"),
-        sc.term_for(F.col("grade"), 2).alias("loan_to_value_pct"),
-        sc.term_for(F.col("grade"), 3).alias("term_months"),
-        label_for_score(F.col("score")).alias("classify_borrower"),
+    """Normalised weighted score, grade, loan terms and borrower label per application.
+
+    All columns come from one projection of SQL expressions compiled from the
+    scorecard data, so the plan is analysed once rather than once per column.
+    """
+    units = sc.score_units_sql()
+    score = f"CAST(FLOOR({units} / {sc.UNITS_PER_SCORE}) AS INT)"
+    return areas.select(
+        "id", *keep,
+        F.expr(units).alias("score_units"),
+        F.expr(score).alias("score"),
+        F.expr(sc.grade_sql(score)).alias("grade"),
+        F.expr(sc.term_sql(score, 1)).alias("interest_rate_pct"),
+        F.expr(sc.term_sql(score, 2)).alias("loan_to_value_pct"),
+        F.expr(sc.term_sql(score, 3)).alias("term_months"),
+        F.expr(f"CASE WHEN {score} >= 50 THEN 'Good Borrower' WHEN {score} < 50 THEN 'Bad Borrower' END")
+        .alias("classify_borrower"),
     )
 
 

@@ -30,6 +30,29 @@ def utf8_extractor(content: bytes, mode: str = "layout") -> str:
         raise ValueError("corrupt document") from None
 
 
+def pdf_layout_extractor(content: bytes, mode: str = "layout") -> str | None:
+    """Text of a statement: the text layer of a real PDF when a PDF library is installed, else UTF-8 text.
+
+    PDF parsing is delegated to ``pypdf`` when it can be imported; a real PDF
+    without that library raises ``no PDF parser installed`` (a FAILED ledger
+    row, never a failed run).  Text statements under a ``.pdf`` name decode as
+    UTF-8, as with :func:`utf8_extractor`.
+    """
+    data = bytes(content)
+    if not data.startswith(b"%PDF"):
+        return utf8_extractor(data, mode)
+    try:
+        import io
+
+        import pypdf
+    except ImportError:
+        raise ValueError("no PDF parser installed") from None
+    reader = pypdf.PdfReader(io.BytesIO(data))
+    extract = (lambda page: page.extract_text(extraction_mode="layout")) if mode == "layout" else (
+        lambda page: page.extract_text())
+    return "\n".join(extract(page) or "" for page in reader.pages)
+
+
 def document_extract(files: DataFrame, extractor: Extractor, mode: str = "layout",
                      carry: tuple[str, ...] = ("file_name",)) -> DataFrame:
     """Rows with ``content`` to the ``carry`` columns plus ``text`` and ``error`` (one of them set, or neither).

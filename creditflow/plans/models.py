@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditflow.operators import inference as inf
 from creditflow.operators.documents import stage_listing
-from creditflow.operators.extraction import Extractor, document_extract, utf8_extractor
+from creditflow.operators.extraction import Extractor, document_extract, pdf_layout_extractor
 from creditflow.plans import common
 from creditflow.sources import tables
 
@@ -67,7 +67,7 @@ def factsheet_refresh_model(spark: SparkSession, data_dir: str, backend: inf.Bac
 def statement_layout_ocr(spark: SparkSession, data_dir: str, extractor: Extractor | None = None) -> DataFrame:
     """Layout text of every staged statement through a pluggable document parser; bad files never fail the run."""
     listing = stage_listing(tables.statement_files(spark, data_dir))
-    extracted = document_extract(listing, extractor or utf8_extractor, "layout",
+    extracted = document_extract(listing, extractor or pdf_layout_extractor, "layout",
                                  carry=("file_name", "size", "last_modified"))
     return extracted.select("file_name", "size", "last_modified", F.col("text").alias("extracted_layout"),
                             F.col("error"))

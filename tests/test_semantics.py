@@ -137,3 +137,17 @@ def test_windows_over_data_rows_are_partitioned(spark, data_root):
                documents.latest_statement_per_key(spark, data_dir), factsheets.factsheet_latest_per_company(spark, data_dir)]:
         plan = plan_text(df)
         assert "Window [" not in plan or "SinglePartition" not in plan
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.integers(min_value=-10**9, max_value=10**9), st.integers(min_value=1, max_value=10**9))
+def test_more_net_income_never_lowers_the_score(spark, net_income, extra):
+    from creditflow.operators.scoring import area_scores, credit_decision, statement_line_items
+
+    base = "\n".join(["Revenue: Rp 2.000.000.000", "Total Assets: Rp 3.000.000.000", "Equity: Rp 1.000.000.000",
+                      "Total Liabilities: Rp 2.000.000.000", "Current Assets: Rp 500.000.000",
+                      "Current Liabilities: Rp 400.000.000"])
+    texts = [base + f"\nNet Income: Rp {net_income}", base + f"\nNet Income: Rp {net_income + extra}"]
+    docs = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, extracted_layout string")
+    scores = {r.id: r.score_units for r in credit_decision(area_scores(statement_line_items(docs)), keep=()).collect()}
+    assert scores["1"] >= scores["0"]

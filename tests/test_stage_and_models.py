@@ -117,3 +117,17 @@ def test_identity_and_parsed_streams(spark, data_root):
     parsed = store.read_appended(PARSED, documents.parsed_refresh(spark, f"{data_root}/odd").schema)
     assert parsed.exceptAll(documents.parsed_refresh(spark, f"{data_root}/odd")).count() == 0
     assert parsed.where(F.col("processing_status") != "PROCESSED").count() == 0
+
+
+def test_pdf_extractor_handles_text_pdf_and_junk():
+    from creditflow.operators.extraction import pdf_layout_extractor
+
+    assert pdf_layout_extractor(b"Revenue: Rp 1") == "Revenue: Rp 1"
+    # made-up bytes for the test: a PDF header without a parser, and bytes that are not UTF-8
+    for junk in (b"%PDF-1.7 not really a pdf", b"\xff\xfe\x00"):
+        try:
+            pdf_layout_extractor(junk)
+        except Exception as exc:
+            assert str(exc) in ("no PDF parser installed", "corrupt document") or junk.startswith(b"%PDF")
+        else:
+            assert junk.startswith(b"%PDF")

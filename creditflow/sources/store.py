@@ -16,6 +16,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 SUCCESS = "_SUCCESS"
 
@@ -70,11 +71,36 @@ class TableStore:
         return self.spark.read.parquet(current)
 
     # -- batch appends ------------------------------------------------------
-    def append(self, name: str, df: DataFrame, batch_id: str) -> DataFrame:
-        """Write ``df`` as batch ``batch_id`` of ``name``; rewriting the same batch replaces it."""
+    def append(self, name: str, df: DataFrame, batch_id: str, partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` as batch ``batch_id`` of ``name``; rewriting the same batch replaces it.
+
+        ``partition_by`` lays the batch out in one sub-folder per value of that
+        column, so readers filtering on it list and read only matching folders.
+        """
         target = f"{self.path(name)}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
+
+    def read_partitions(self, name: str, schema, column: str, values: list) -> DataFrame:
+        """Rows of every batch of ``name`` whose ``column`` partition holds one of ``values``.
+
+        Only the matching partition folders are resolved (a glob over batches)
+        and read, so the volume read follows the values asked for, not the
+        table.  Every batch folder present is committed or is the batch being
+        written now, since a replayed batch rewrites its own folder first.
+        """
+        full = T.StructType([*schema.fields, T.StructField("batch", T.StringType()), T.StructField(column, T.IntegerType())])
+        root = self.path(name)
+        pattern = f"{root}/batch=*/{column}={{{','.join(str(v) for v in values)}}}"
+        fs, jpattern = _fs(self.spark, pattern)
+        matches = fs.globStatus(jpattern) if values else None
+        paths = [m.getPath().toString() for m in matches] if matches else []
+        if not paths:
+            return self.spark.createDataFrame([], full).drop("batch")
+        return self.spark.read.schema(full).option("basePath", root).parquet(*paths).drop("batch")
 
     def batches(self, name: str) -> list[str]:
         return committed_folders(self.spark, self.path(name), "batch=")

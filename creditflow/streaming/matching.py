@@ -9,7 +9,7 @@ and each sees everything committed before it.  A batch:
 2. collects the document keys it touched (new applications' hash prefixes,
    new documents' keys);
 3. recomputes the latest document and the joined rows for those keys only,
-   reading the accumulated tables through a semi join on the touched keys;
+   reading just the key-hash buckets of the accumulated tables that hold them;
 4. writes those joined rows, and (when scoring) their rule factsheet rows, as
    batch ``N``.
 
@@ -57,10 +57,6 @@ def tagged_events(applications: DataFrame, ledger: DataFrame) -> DataFrame:
     return apps.unionByName(docs)
 
 
-def _accumulated(store: TableStore, name: str, schema: T.StructType) -> DataFrame:
-    return store.read_appended(name, schema)
-
-
 def current_rows(store: TableStore, name: str, schema: T.StructType) -> DataFrame:
     """Per id, the row of the newest batch that wrote it (a max-of-struct aggregate, combined map-side)."""
     rows = store.read_appended(name, T.StructType([*schema.fields, T.StructField("batch", T.StringType())]))
@@ -69,28 +65,45 @@ def current_rows(store: TableStore, name: str, schema: T.StructType) -> DataFram
     return newest.select("id", *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
+KEY_BUCKETS = 64
+
+
+def key_bucket(key: F.Column) -> F.Column:
+    """Hash bucket of a document key (-1 for rows without a key, which never match)."""
+    return F.coalesce(F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)), F.lit(-1)).cast("int")
+
+
 def stream_matching(applications: DataFrame, ledger: DataFrame, store: TableStore, checkpoint: str,
                     score: bool = False, trigger: dict | None = None) -> StreamingQuery:
-    """Start the incremental matching (and, with ``score``, factsheet) stream."""
+    """Start the incremental matching (and, with ``score``, factsheet) stream.
+
+    The accumulated identity and parsed tables are laid out by a hash bucket
+    of the document key.  A batch collects the distinct buckets of the keys it
+    touched (at most ``KEY_BUCKETS`` values, so the collection is bounded),
+    and reads back only those buckets, instead of every row ever received.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
         own = batch_folder(batch_id)
-        new_identity = identity_transform(batch.where(F.col("kind") == "app").select("app.*"))
-        new_parsed = parsed_documents(batch.where(F.col("kind") == "doc").select("doc.*"))
-        identity_schema = new_identity.schema
-        parsed_schema = new_parsed.schema
-        written_identity = store.append(IDENTITY, new_identity, own)
-        written_parsed = store.append(PARSED, new_parsed, own)
+        apps = batch.where(F.col("kind") == "app").select("app.*")
+        docs = batch.where(F.col("kind") == "doc").select("doc.*")
+        new_identity = identity_transform(apps).withColumn("key_bucket", key_bucket(hash_prefix(F.col("file_hash"))))
+        new_parsed = parsed_documents(docs).withColumn("key_bucket", key_bucket(first_hex_key(F.col("file_name"))))
+        written_identity = store.append(IDENTITY, new_identity, own, partition_by="key_bucket")
+        written_parsed = store.append(PARSED, new_parsed, own, partition_by="key_bucket")
 
         touched = (written_identity.where(F.col("file_hash").isNotNull())
                    .select(hash_prefix(F.col("file_hash")).alias("doc_key"))
                    .unionByName(written_parsed.select(first_hex_key(F.col("file_name")).alias("doc_key")))
                    .where(F.col("doc_key").isNotNull()).distinct())
-        identity_all = _accumulated(store, IDENTITY, identity_schema)
-        parsed_all = _accumulated(store, PARSED, parsed_schema)
+        buckets = [r[0] for r in touched.select(key_bucket(F.col("doc_key"))).distinct().collect()]
+        if not buckets:
+            return
+        identity_all = store.read_partitions(IDENTITY, new_identity.drop("key_bucket").schema, "key_bucket", buckets)
+        parsed_all = store.read_partitions(PARSED, new_parsed.drop("key_bucket").schema, "key_bucket", buckets)
         identity_touched = identity_all.join(
-            touched, hash_prefix(identity_all["file_hash"]) == touched["doc_key"], "left_semi")
+            touched, hash_prefix(identity_all["file_hash"]) == touched["doc_key"], "left_semi").drop("key_bucket")
         parsed_touched = parsed_all.join(
-            touched, first_hex_key(parsed_all["file_name"]) == touched["doc_key"], "left_semi")
+            touched, first_hex_key(parsed_all["file_name"]) == touched["doc_key"], "left_semi").drop("key_bucket")
         joined = application_document_join(identity_touched, parsed_touched)
         written_joined = store.append(JOINED, joined.withColumn("batch", F.lit(own)), own)
         if score:

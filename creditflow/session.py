@@ -65,24 +65,32 @@ def ship_package(spark: SparkSession) -> None:
 
     Steps that run Python on executors (extraction, landing uploads, model
     calls) pickle references to functions of this package; the workers need the
-    package on their path.  It is zipped once per SparkContext and shipped with
-    ``addPyFile``, Spark's own code-distribution mechanism.
+    package on their path.  It is zipped in memory once per SparkContext,
+    written to the shared checkpoint folder, and shipped with ``addPyFile``,
+    Spark's own code-distribution mechanism.
     """
+    import io
     import os
-    import tempfile
+    import uuid
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_creditflow_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    handle, archive = tempfile.mkstemp(prefix="creditflow-", suffix=".zip")
-    os.close(handle)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{checkpoint_root(spark)}/packages/creditflow-{uuid.uuid4().hex}.zip"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(target)
+    stream = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     sc._creditflow_shipped = True

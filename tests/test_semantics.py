@@ -151,3 +151,28 @@ def test_more_net_income_never_lowers_the_score(spark, net_income, extra):
     docs = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, extracted_layout string")
     scores = {r.id: r.score_units for r in credit_decision(area_scores(statement_line_items(docs)), keep=()).collect()}
     assert scores["1"] >= scores["0"]
+
+
+def test_clusters_follow_long_chains(spark):
+    from creditflow.operators.clusters import applicant_clusters
+    from creditflow.sources.tables import LOAN_APPLICATIONS
+
+    # made-up applications: each shares its statement with the next and its contact with the one after,
+    # so one 40-long chain and a lone application; ids are shuffled so the least id sits mid-chain
+    order = [17, 3, 29, 11, 38, 5, 22, 31, 8, 14, 26, 1, 35, 19, 9, 40, 24, 6, 33, 12,
+             27, 2, 37, 15, 21, 30, 7, 39, 18, 10, 25, 34, 4, 28, 16, 36, 13, 23, 32, 20]
+    rows = []
+    for pos, app_id in enumerate(order):
+        file_hash = f"{pos // 2:064x}" if pos % 2 == 0 else f"{(pos - 1) // 2:064x}"
+        contact = f"contact-{(pos + 1) // 2}" if pos % 2 == 1 or pos == 0 else f"contact-{pos // 2}"
+        row = {f.name: None for f in LOAN_APPLICATIONS.fields}
+        row.update(id=app_id, company_name=f"PT Chain {app_id % 3}", file_hash=file_hash, contact_info=contact,
+                   created_at=dt.datetime(2024, 1, 1))
+        rows.append(tuple(row[f.name] for f in LOAN_APPLICATIONS.fields))
+    lone = {f.name: None for f in LOAN_APPLICATIONS.fields}
+    lone.update(id=99, created_at=dt.datetime(2024, 1, 1))
+    rows.append(tuple(lone[f.name] for f in LOAN_APPLICATIONS.fields))
+    got = {r.id: (r.cluster_id, r.cluster_size, r.cluster_companies)
+           for r in applicant_clusters(spark.createDataFrame(rows, LOAN_APPLICATIONS)).collect()}
+    assert got[99] == (99, 1, 0)
+    assert {got[i] for i in order} == {(1, 40, 3)}

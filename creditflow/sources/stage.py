@@ -29,17 +29,24 @@ def read_stage(spark: SparkSession, stage_dir: str, stage_name: str | None = Non
     """Staged files as ``(name, size, last_modified, content, path)``, like the stage listing table.
 
     ``name`` is ``<stage name>/<path inside the stage>`` and ``last_modified`` is
-    rendered as an HTTP date (``'Tue, 15 Oct 2024 08:12:41 GMT'``).  Spark skips
-    empty files and names starting with ``_`` or ``.``; intake rejects those.
+    rendered as an HTTP date in UTC (``'Tue, 15 Oct 2024 08:12:41 GMT'``).  Spark
+    skips empty files and names starting with ``_`` or ``.``; intake rejects those.
     """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stage_dir.rstrip("/"))
+    return stage_rows(files, stage_dir, stage_name)
+
+
+def stage_rows(files: DataFrame, stage_dir: str, stage_name: str | None = None) -> DataFrame:
+    """``binaryFile`` rows (batch or streaming) in the stage listing shape."""
     root = stage_dir.rstrip("/")
     stage = stage_name or root.rsplit("/", 1)[-1]
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root))
     inside = F.regexp_extract(F.col("path"), r"^.*?" + _quote(root.split(":", 1)[-1]) + r"/(.*)$", 1)
+    session_zone = files.sparkSession.conf.get("spark.sql.session.timeZone")
+    in_utc = F.to_utc_timestamp(F.col("modificationTime"), session_zone)
     return files.select(
         F.concat(F.lit(stage + "/"), inside).alias("name"),
         F.col("length").alias("size"),
-        F.date_format(F.col("modificationTime"), "EEE, dd MMM yyyy HH:mm:ss 'GMT'").alias("last_modified"),
+        F.date_format(in_utc, "EEE, dd MMM yyyy HH:mm:ss 'GMT'").alias("last_modified"),
         F.col("content"),
         F.col("path"),
     )

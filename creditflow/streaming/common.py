@@ -5,14 +5,24 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from creditflow import __version__
 from creditflow.session import checkpoint_root, tables_root
+from creditflow.sources.stage import stage_rows
 from creditflow.sources.store import TableStore
 from creditflow.sources.tables import SCHEMAS
 
 
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw table read as a stream of arriving Parquet files named ``<name>*.parquet`` in ``folder``.
 
@@ -26,6 +36,20 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(folder)
 
 
+def stage_stream(spark: SparkSession, stage_dir: str, stage_name: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stage folder read as a stream of newly landed files, in the stage listing shape.
+
+    Spark's file source remembers every path it has read, so a file overwritten
+    under a name already seen is not read again.
+    """
+    reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+              .schema(BINARY_FILE))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stage_rows(reader.load(stage_dir.rstrip("/")), stage_dir, stage_name)
+
+
 def job_locations(spark: SparkSession, job: str, source: str) -> tuple[str, TableStore]:
     """(checkpoint folder, output table store) of a streaming job reading ``source``.
 

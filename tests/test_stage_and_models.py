@@ -131,3 +131,28 @@ def test_pdf_extractor_handles_text_pdf_and_junk():
             assert str(exc) in ("no PDF parser installed", "corrupt document") or junk.startswith(b"%PDF")
         else:
             assert junk.startswith(b"%PDF")
+
+
+def test_extraction_stream_over_a_stage_folder(spark):
+    from creditflow.streaming.common import stage_stream
+    from creditflow.streaming.extraction import added_rows, stream_extraction
+
+    stage = os.path.join(tempfile.mkdtemp(prefix="stage-"), "loan_docs")
+    # made-up statements for the test
+    first = spark.createDataFrame([("PT_A_11111111.pdf", b"Revenue: Rp 1.000"), ("PT_B_22222222.pdf", b"\xff\xfe")],
+                                  "file_name string, content binary")
+    land_documents(first, stage).collect()
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tables-"))
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-")
+    ledger = spark.createDataFrame([], tables.OCR_LEDGER)
+
+    def run():
+        drain(stream_extraction(stage_stream(spark, stage), ledger, store, checkpoint, utf8_extractor,
+                                {"availableNow": True}))
+        return {r.file_name: r.processing_status for r in added_rows(store).collect()}
+
+    assert run() == {"PT_A_11111111.pdf": "PROCESSED", "PT_B_22222222.pdf": "FAILED"}
+    second = spark.createDataFrame([("PT_C_33333333.pdf", b"Equity: Rp 5")], "file_name string, content binary")
+    land_documents(second, stage).collect()
+    assert run() == {"PT_A_11111111.pdf": "PROCESSED", "PT_B_22222222.pdf": "FAILED", "PT_C_33333333.pdf": "PROCESSED"}
+    assert run() == {"PT_A_11111111.pdf": "PROCESSED", "PT_B_22222222.pdf": "FAILED", "PT_C_33333333.pdf": "PROCESSED"}

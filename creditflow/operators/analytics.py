@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from creditflow.functions.text import http_time_utc, industry_key, ledger_time_utc, month_text
 from creditflow.operators.documents import LEDGER_COLUMNS, PROCESSED
 
+
 def grade_mix_by_industry(decided: DataFrame) -> DataFrame:
     """Matched applicants and requested amounts per (industry, grade)."""
     return (decided.groupBy(industry_key(F.col("industry")).alias("industry_key"), "grade")

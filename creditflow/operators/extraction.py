@@ -19,6 +19,7 @@ from creditflow.session import ship_package
 
 Extractor = Callable[[bytes, str], "str | None"]
 
+
 def utf8_extractor(content: bytes, mode: str = "layout") -> str:
     """Stand-in extractor for text statements: the bytes decoded as UTF-8.
 

@@ -7,12 +7,6 @@ from pyspark.sql import functions as F
 
 from creditflow.functions.text import rupiah_amount
 
-IDENTITY_COLUMNS = [
-    "id", "company_name", "business_name", "business_type", "industry", "incorporation_date",
-    "business_address", "phone_number", "num_employees", "key_customers", "main_products",
-    "loan_amount_numeric", "loan_purpose", "raw_payload", "file_hash", "created_at",
-]
-
 
 def identity_transform(applications: DataFrame, strict: bool = False) -> DataFrame:
     """Text ids, ``contact_info`` renamed ``phone_number``, and numeric loan amounts.

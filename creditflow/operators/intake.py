@@ -9,14 +9,6 @@ from pyspark.sql import Window
 from creditflow.functions.text import STAGE_PREFIX, staged_file_name
 from creditflow.operators.quality import FORM_FIELDS
 
-APPLICATION_COLUMNS = [
-    "id", "company_name", "business_name", "business_type", "industry", "incorporation_date",
-    "business_address", "contact_info", "num_employees", "key_customers", "main_products", "loan_amount",
-    "loan_purpose", "raw_payload", "financial_statement_path", "file_hash", "created_at",
-]
-# Rejection reasons, checked in this order; the first that holds is reported.
-REJECT_REASONS = ["business_type", "num_employees", "no_file", "not_pdf", "empty_file", "hidden_name"]
-
 
 def distinct_posts(submissions: DataFrame) -> DataFrame:
     """One row per post id: a redelivered post repeats the whole row, so any copy will do."""

@@ -21,29 +21,25 @@ def application_links(applications: DataFrame) -> DataFrame:
 def connected_labels(links: DataFrame, nodes: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
     """Least node id of every node's connected component in the node-link bipartite graph.
 
-    Minimum-label propagation with pointer jumping.  Each round a link takes
-    the least label of its nodes and each node the least label of its links
-    (``groupBy ... min`` aggregates, combined map-side before the shuffle, so a
-    link shared by a huge number of applications never collects its members
-    in one task); then each node also adopts its label's own label, which
-    shortens long chains geometrically.  Labels only ever move to a smaller id
-    in the same component, so when a round changes nothing every component
-    carries its least id.  Lineage is cut with ``checkpoint()`` every few rounds.
+    Minimum-label propagation: each round a link takes the least label of its
+    nodes, then each node the least label of its links.  Both steps are
+    ``groupBy ... min`` aggregates, combined map-side before the shuffle, so a
+    link shared by a huge number of applications never collects its members in
+    one task.  The link table is checkpointed once, labels every few rounds
+    (lineage stays short and survives lost executors); rounds stop when no
+    label changes, which takes about half the longest chain of links.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
+    links = links.checkpoint()
     labels = nodes.select("id", F.col("id").alias("label"))
     previous = None
     for round_no in range(1, max_rounds + 1):
         link_label = links.join(labels, "id").groupBy("link").agg(F.min("label").alias("link_label"))
         offered = links.join(link_label, "link").groupBy("id").agg(F.min("link_label").alias("offered"))
-        propagated = labels.join(offered, "id", "left").select(
-            "id", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce("offered", F.col("label"))).alias("label"))
-        parents = propagated.select(F.col("id").alias("parent"), F.col("label").alias("parent_label"))
-        jumped = (propagated.join(parents, propagated["label"] == parents["parent"], "left")
-                  .select("id", F.least(F.col("label"), F.coalesce("parent_label", F.col("label"))).alias("label"),
-                          "old"))
-        updated = jumped.select("id", "label", (F.col("label") < F.col("old")).alias("changed"))
+        updated = (labels.join(offered, "id", "left")
+                   .select("id", F.least(F.col("label"), F.coalesce("offered", F.col("label"))).alias("label"),
+                           (F.col("offered") < F.col("label")).alias("changed")))
         updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
         changed = updated.where(F.col("changed")).limit(1).count()
         if previous is not None:

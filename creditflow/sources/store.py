@@ -75,9 +75,13 @@ class TableStore:
         """Write ``df`` as batch ``batch_id`` of ``name``; rewriting the same batch replaces it.
 
         ``partition_by`` lays the batch out in one sub-folder per value of that
-        column, so readers filtering on it list and read only matching folders.
+        column, so readers filtering on it list and read only matching folders;
+        rows are first shuffled by that column so each folder gets about one
+        file rather than one per writing task.
         """
         target = f"{self.path(name)}/batch={batch_id}"
+        if partition_by:
+            df = df.repartition(partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)

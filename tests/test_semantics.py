@@ -176,3 +176,12 @@ def test_clusters_follow_long_chains(spark):
            for r in applicant_clusters(spark.createDataFrame(rows, LOAN_APPLICATIONS)).collect()}
     assert got[99] == (99, 1, 0)
     assert {got[i] for i in order} == {(1, 40, 3)}
+
+
+def test_flagship_scans_are_pruned_and_filtered(spark, data_root):
+    plan = scoring.applicant_credit_decision(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    # the ledger scan reads only the four columns scoring needs, with the status filter pushed down
+    assert "struct<file_name:string,extracted_layout:string,processed_at:string,processing_status:string>" in plan
+    assert "EqualTo(processing_status,PROCESSED)" in plan
+    # the application scan reads ids, names and hashes only, never payloads or addresses
+    assert "raw_payload" not in plan and "business_address" not in plan

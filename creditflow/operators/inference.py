@@ -12,6 +12,7 @@ Replies are not reproducible, so jobs write them before anything reuses them.
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Callable
 
 import pandas as pd
@@ -65,27 +66,36 @@ def prompt_build(joined: DataFrame, summary_instruction: str = SUMMARY_INSTRUCTI
 
 
 def batch_complete(df: DataFrame, prompt_col: str, backend: BackendFactory, reply_col: str = "reply",
-                   batch_size: int = 16) -> DataFrame:
-    """Add ``reply_col``: one model reply per row (NULL for a NULL prompt or a failed call).
+                   batch_size: int = 16, retries: int = 2, backoff_seconds: float = 1.0,
+                   max_clients: int | None = None) -> DataFrame:
+    """Add ``reply_col``: one model reply per row (NULL for a NULL prompt or a call that kept failing).
 
     Distinct prompts are keyed by their SHA-256, completed once, and joined
     back; the join is many-to-one, so a prompt shared by a large share of rows
-    is split by adaptive skew handling rather than landing in one task.
+    is split by adaptive skew handling rather than landing in one task.  A
+    failed chunk is retried ``retries`` times with exponential backoff.
+    ``max_clients`` spreads the distinct prompts over that many tasks, which
+    bounds how many clients call the service at once.
     """
     reply_schema = T.StructType([T.StructField("_prompt_key", T.StringType()),
                                  T.StructField(reply_col, T.StringType())])
 
+    def complete(client, chunk):
+        for attempt in range(retries + 1):
+            try:
+                return list(client(chunk))
+            except Exception:
+                if attempt == retries:
+                    return [None] * len(chunk)
+                time.sleep(backoff_seconds * (2 ** attempt))
+
     def call(batches):
         client = backend()
         for pdf in batches:
             prompts = pdf["_prompt"].tolist()
             replies: list = []
             for start in range(0, len(prompts), batch_size):
-                chunk = prompts[start:start + batch_size]
-                try:
-                    replies.extend(client(chunk))
-                except Exception:
-                    replies.extend([None] * len(chunk))
+                replies.extend(complete(client, prompts[start:start + batch_size]))
             yield pd.DataFrame({"_prompt_key": pdf["_prompt_key"], reply_col: replies})
 
     ship_package(df.sparkSession)
@@ -93,6 +103,8 @@ def batch_complete(df: DataFrame, prompt_col: str, backend: BackendFactory, repl
     prompts = (keyed.where(F.col("_prompt_key").isNotNull())
                .select("_prompt_key", F.col(prompt_col).alias("_prompt"))
                .dropDuplicates(["_prompt_key"]))
+    if max_clients:
+        prompts = prompts.repartition(max_clients, "_prompt_key")
     replies = prompts.mapInPandas(call, reply_schema)
     return keyed.join(replies, "_prompt_key", "left").drop("_prompt_key")
 

@@ -156,3 +156,23 @@ def test_extraction_stream_over_a_stage_folder(spark):
     land_documents(second, stage).collect()
     assert run() == {"PT_A_11111111.pdf": "PROCESSED", "PT_B_22222222.pdf": "FAILED", "PT_C_33333333.pdf": "PROCESSED"}
     assert run() == {"PT_A_11111111.pdf": "PROCESSED", "PT_B_22222222.pdf": "FAILED", "PT_C_33333333.pdf": "PROCESSED"}
+
+
+def test_batch_complete_retries_a_failed_chunk(spark):
+    import uuid
+
+    marker = os.path.join(tempfile.mkdtemp(prefix="flaky-"), uuid.uuid4().hex)
+
+    def flaky_backend():
+        """A made-up client for the test that fails on its first call, then echoes."""
+        def client(prompts):
+            if not os.path.exists(marker):
+                open(marker, "w").close()
+                raise ConnectionError("temporary failure")
+            return [p.upper() for p in prompts]
+        return client
+
+    df = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", None)], "id string, p string").coalesce(1)
+    got = {r.id: r.reply for r in inf.batch_complete(df, "p", flaky_backend, backoff_seconds=0.01,
+                                                     max_clients=1).collect()}
+    assert got == {"1": "A", "2": "B", "3": None}

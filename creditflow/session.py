@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job in this package assumes: adaptive execution (coalescing and
-# skew-join splitting), UTC session time, and Arrow for the few Python steps.
+# skew-join splitting), UTC session time, and Arrow for the few Python steps.  The
+# Python steps carry whole statements or prompts per row, so Arrow batches are kept
+# small to bound worker memory when documents are large.
 DEFAULT_CONF = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -107,3 +107,29 @@ def test_status_monitor_counts_late_rows(spark, data_root):
     expected = hourly_status_counts(tables.ocr_ledger(spark, f"{data_root}/{folder}"))
     assert rows(counts) == rows(expected)
     assert counts.agg(F.sum("rows")).collect()[0][0] == len(ledger)
+
+
+def test_matching_stream_over_many_small_batches(spark, data_root):
+    from creditflow.sources.store import TableStore
+    from creditflow.streaming.common import drain, table_stream
+    from creditflow.streaming.matching import current_factsheet, current_joined, stream_matching
+
+    folder = "odd"
+    apps = source(data_root, folder, "loan_applications")
+    ledger = source(data_root, folder, "ocr_ledger").sort_by("processed_at")
+    land = tempfile.mkdtemp(prefix="landing-")
+    parts = 5
+    for i in range(parts):
+        # newest ledger rows land first and applications arrive in between, so keys are revisited often
+        lo, hi = len(ledger) * (parts - 1 - i) // parts, len(ledger) * (parts - i) // parts
+        drop(land, "ocr_ledger", i, ledger.slice(lo, hi - lo))
+        a_lo, a_hi = len(apps) * i // parts, len(apps) * (i + 1) // parts
+        drop(land, "loan_applications", i, apps.slice(a_lo, a_hi - a_lo))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tables-"))
+    query = stream_matching(table_stream(spark, land, "loan_applications", max_files_per_trigger=1),
+                            table_stream(spark, land, "ocr_ledger", max_files_per_trigger=1),
+                            store, tempfile.mkdtemp(prefix="ckpt-"), score=True, trigger={"availableNow": True})
+    drain(query)
+    assert len(store.batches("joined")) >= parts
+    assert rows(current_joined(store)) == rows(documents.application_statement_match(spark, f"{data_root}/{folder}"))
+    assert rows(current_factsheet(store)) == rows(factsheets.factsheet_refresh_rules(spark, f"{data_root}/{folder}"))

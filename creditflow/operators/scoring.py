@@ -83,3 +83,26 @@ def line_item_coverage(items: DataFrame) -> DataFrame:
         "statements", "all_missing",
     ).select("figure", F.col("statements").cast("bigint"), F.col("found").cast("bigint"),
              F.col("negative").cast("bigint"), F.col("all_missing").cast("bigint"))
+
+
+def statement_figure_checks(items: DataFrame) -> DataFrame:
+    """Accounting identities over each statement's figures, to catch misread statements before scoring.
+
+    ``balance_gap`` is total assets minus total liabilities minus equity and
+    ``operating_gap`` is gross profit minus operating expenses minus operating
+    income; both are 0 on a consistent statement and NULL when a figure is
+    missing.  ``current_within_total`` checks that current assets and
+    liabilities do not exceed their totals.
+    """
+    balance_gap = F.try_subtract(F.try_subtract(F.col("total_assets"), F.col("total_liabilities")), F.col("equity"))
+    operating_gap = F.try_subtract(F.try_subtract(F.col("gross_profit"), F.col("operating_expenses")),
+                                   F.col("operating_income"))
+    return items.select(
+        "id",
+        balance_gap.cast("decimal(38,0)").alias("balance_gap"),
+        operating_gap.cast("decimal(38,0)").alias("operating_gap"),
+        (balance_gap == 0).alias("balance_ok"),
+        (operating_gap == 0).alias("operating_ok"),
+        ((F.col("current_assets") <= F.col("total_assets"))
+         & (F.col("current_liabilities") <= F.col("total_liabilities"))).alias("current_within_total"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditflow.operators.scoring import (
     DECISION_COLUMNS, financial_ratios as ratios_op, line_item_coverage as coverage_op, literal_credit_score,
+    statement_figure_checks as figure_checks_op,
 )
 from creditflow.plans import common
 
@@ -51,3 +52,8 @@ def company_credit_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return latest.select("company_name", "d.id", "d.score", "d.grade", "d.interest_rate_pct", "d.term_months",
                          "d.classify_borrower", "matched_applications")
+
+
+def statement_figure_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounting-identity checks of every matched application's statement figures."""
+    return figure_checks_op(common.line_items(spark, data_dir))

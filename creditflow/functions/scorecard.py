@@ -149,15 +149,17 @@ def _rung_sql(op: str, threshold: str, numerator: str, denominator: str | None)
     t = Fraction(threshold)
     if denominator is None:
         return f"try_multiply({numerator}, {t.denominator}) {op} {t.numerator}"
-    return (f"({denominator} > 0 AND try_multiply({numerator}, {t.denominator}) "
-            f"{op} try_multiply({denominator}, {t.numerator}))")
+    return f"try_multiply({numerator}, {t.denominator}) {op} try_multiply({denominator}, {t.numerator})"
 
 
 def metric_points_sql(numerator: str, denominator: str | None, rungs) -> str:
     """SQL for one metric: the first rung met, else 0; NULL figures or a denominator <= 0 earn 0."""
     whens = " ".join(f"WHEN {_rung_sql(op, threshold, numerator, denominator)} THEN {points}"
                      for op, threshold, points in rungs)
-    return f"CASE {whens} ELSE 0 END"
+    ladder = f"CASE {whens} ELSE 0 END"
+    if denominator is None:
+        return ladder
+    return f"CASE WHEN {denominator} > 0 THEN {ladder} ELSE 0 END"
 
 
 def any_figure_sql() -> str:

@@ -106,6 +106,13 @@ def http_time_utc(col: Column) -> Column:
     return F.when(core != "", F.to_timestamp_ntz(core, F.lit("dd MMM yyyy HH:mm:ss")))
 
 
+def hour_floor(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to its hour by arithmetic, independent of the session time zone."""
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    micros = F.timestamp_diff("MICROSECOND", epoch, ts)
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(3_600_000_000)), ts)
+
+
 def month_text(ts: Column) -> Column:
     """``'YYYY-MM'`` of a timestamp."""
     return F.date_format(ts, "yyyy-MM")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditflow.functions.text import ledger_time_utc
+from creditflow.functions.text import hour_floor, ledger_time_utc
 from creditflow.sources.store import TableStore
 
 SINK = "extraction_status_by_hour"
@@ -20,7 +20,7 @@ SINK = "extraction_status_by_hour"
 
 def hourly_status_counts(ledger: DataFrame) -> DataFrame:
     """(hour in UTC, status) -> ledger rows and extracted characters; works on batch and streaming input."""
-    hour = F.date_trunc("hour", ledger_time_utc(F.col("processed_at"))).cast("timestamp_ntz")
+    hour = hour_floor(ledger_time_utc(F.col("processed_at")))
     return (ledger.groupBy(hour.alias("hour"), "processing_status")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("content_length").cast("bigint").alias("total_chars")))
 

@@ -159,3 +159,17 @@ def test_normalised_weights():
     assert sc.UNITS_PER_POINT == {"profitability": 330, "liquidity": 330, "solvency": 220, "cash_flow": 165,
                                   "growth": 120, "efficiency": 66}
     assert sum(sc.UNITS_PER_POINT[a] * sc.AREA_MAX[a] for a in sc.AREAS) == 66000
+
+
+def test_hour_floor_ignores_session_zone(spark):
+    from creditflow.functions.text import hour_floor
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kathmandu", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = one_column(spark, ["2024-03-10 10:47:12.5", "1969-12-31 23:59:59"],
+                             lambda c: hour_floor(c.cast("timestamp_ntz")))
+            assert got == [dt.datetime(2024, 3, 10, 10, 0), dt.datetime(1969, 12, 31, 23, 0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

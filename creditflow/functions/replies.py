@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A number in a reply: digits, optionally a '.' and more digits.
 NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+# The two borrower labels, exactly as factsheets show them; the cut between them is a score of 50.
 GOOD = "Good Borrower"
 BAD = "Bad Borrower"
 

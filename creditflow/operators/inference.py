@@ -199,3 +199,28 @@ def offline_backends() -> BackendFactory:
         return out
 
     return lambda: client
+
+
+FACTSHEET_OUTPUT = ["id", "file_name", "company_name", "key_customers", "main_products", "loan_request",
+                    "loan_purpose", "summary", "result", "score", "classify_borrower"]
+
+
+def incremental_model_factsheet(joined: DataFrame, existing_replies: DataFrame, backend: BackendFactory) -> DataFrame:
+    """Refresh a model-written factsheet, calling the model only where it is missing or stale.
+
+    Every matched application gets one row: applications whose newest existing
+    row is missing or names another document get four fresh replies; the others
+    keep their newest existing row unchanged.  Model calls therefore follow the
+    changes, not the size of the table.
+    """
+    existing = (existing_replies.groupBy("id")
+                .agg(F.max(F.struct("refreshed_at", "file_name", "company_name", "key_customers", "main_products",
+                                    "loan_request", "loan_purpose", "summary", "result", "score",
+                                    "classify_borrower")).alias("r"))
+                .select("id", *[F.col(f"r.{c}").alias(c) for c in FACTSHEET_OUTPUT if c != "id"]))
+    current = joined.join(existing.select("id", F.col("file_name").alias("_previous")), "id", "left")
+    stale = current.where(~F.col("_previous").eqNullSafe(F.col("file_name"))).drop("_previous")
+    fresh = model_factsheet(stale, backend).withColumn("source", F.lit("model"))
+    kept = (existing.join(current.where(F.col("_previous").eqNullSafe(F.col("file_name"))).select("id"), "id", "left_semi")
+            .withColumn("source", F.lit("existing")))
+    return fresh.unionByName(kept)

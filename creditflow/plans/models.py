@@ -71,3 +71,11 @@ def statement_layout_ocr(spark: SparkSession, data_dir: str, extractor: Extracto
                                  carry=("file_name", "size", "last_modified"))
     return extracted.select("file_name", "size", "last_modified", F.col("text").alias("extracted_layout"),
                             F.col("error"))
+
+
+def factsheet_refresh_model_changed(spark: SparkSession, data_dir: str,
+                                    backend: inf.BackendFactory | None = None) -> DataFrame:
+    """Write the model factsheet, calling the model only for applications whose factsheet is missing or stale."""
+    rows = inf.incremental_model_factsheet(common.matched(spark, data_dir), tables.factsheet_replies(spark, data_dir),
+                                           backend or inf.offline_backends())
+    return common.table_store(spark).replace("factsheet_model", rows)

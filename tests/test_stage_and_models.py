@@ -176,3 +176,19 @@ def test_batch_complete_retries_a_failed_chunk(spark):
     got = {r.id: r.reply for r in inf.batch_complete(df, "p", flaky_backend, backoff_seconds=0.01,
                                                      max_clients=1).collect()}
     assert got == {"1": "A", "2": "B", "3": None}
+
+
+def test_incremental_model_refresh_calls_only_for_changed_rows(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    joined = documents.application_statement_match(spark, data_dir)
+    replies = tables.factsheet_replies(spark, data_dir)
+    rows = {r.id: r for r in inf.incremental_model_factsheet(joined, replies, fake_backend).collect()}
+    from creditflow.plans import factsheets
+
+    stale = {r.id for r in factsheets.factsheet_rescore_candidates(spark, data_dir).collect()}
+    assert set(rows) == {r.id for r in joined.collect()}
+    for i, row in rows.items():
+        if i in stale:
+            assert row.source == "model" and row.summary.startswith("reply ")
+        else:
+            assert row.source == "existing"

@@ -133,3 +133,36 @@ def test_matching_stream_over_many_small_batches(spark, data_root):
     assert len(store.batches("joined")) >= parts
     assert rows(current_joined(store)) == rows(documents.application_statement_match(spark, f"{data_root}/{folder}"))
     assert rows(current_factsheet(store)) == rows(factsheets.factsheet_refresh_rules(spark, f"{data_root}/{folder}"))
+
+
+def replay_last_batch(checkpoint: str) -> None:
+    """Forget the last committed batch of a checkpoint this test created, so a restart runs it again."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batches_change_nothing(spark, data_root):
+    from creditflow.streaming.common import job_locations
+
+    folder = "odd"
+    land = tempfile.mkdtemp(prefix="landing-")
+    drop(land, "loan_applications", 0, source(data_root, folder, "loan_applications"))
+    drop(land, "ocr_ledger", 0, source(data_root, folder, "ocr_ledger"))
+    first = rows(streams.factsheet_incremental_stream(spark, land))
+    checkpoint, _ = job_locations(spark, "factsheet_incremental_stream", land)
+    replay_last_batch(checkpoint)
+    assert rows(streams.factsheet_incremental_stream(spark, land)) == first
+
+    copy_table(data_root, folder, "ocr_ledger", land)
+    files = source(data_root, folder, "statement_files")
+    drop(land, "statement_files", 0, files)
+    added = streams.statement_extraction_stream(spark, land)
+    before = added.count()
+    checkpoint, _ = job_locations(spark, "statement_extraction_stream", land)
+    replay_last_batch(checkpoint)
+    again = streams.statement_extraction_stream(spark, land)
+    assert again.count() == before
+    assert again.groupBy("file_name").count().where("count > 1").count() == 0

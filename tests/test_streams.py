@@ -166,3 +166,17 @@ def test_replayed_batches_change_nothing(spark, data_root):
     again = streams.statement_extraction_stream(spark, land)
     assert again.count() == before
     assert again.groupBy("file_name").count().where("count > 1").count() == 0
+
+
+def test_replayed_intake_batch_keeps_ids(spark, data_root):
+    from creditflow.streaming.common import job_locations
+
+    folder = "odd"
+    land = tempfile.mkdtemp(prefix="landing-")
+    copy_table(data_root, folder, "loan_applications", land)
+    drop(land, "submissions", 0, source(data_root, folder, "submissions"))
+    first = {r.post_id: r.id for r in streams.intake_stream(spark, land).collect()}
+    checkpoint, _ = job_locations(spark, "intake_stream", land)
+    replay_last_batch(checkpoint)
+    again = {r.post_id: r.id for r in streams.intake_stream(spark, land).collect()}
+    assert again == first

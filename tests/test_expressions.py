@@ -99,6 +99,7 @@ def score_statements(spark, texts):
 
 
 def test_line_item_matching(spark):
+    # made-up statement lines for the test, including misread and foreign-language ones
     text = "\n".join([
         "REVENUE: Rp 309.776.000",
         "Revenue: Rp 1",  # a later line never overrides the first match

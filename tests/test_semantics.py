@@ -20,6 +20,7 @@ from creditflow.sources.tables import FACTSHEET_REPLIES, OCR_LEDGER
 
 
 def ledger_row(name, status, at, text="t"):
+    """A made-up ledger row for the test."""
     return (name, f"@loan_docs/{name}", "h", text, at, 1, "Tue, 15 Oct 2024 08:12:41 GMT", len(text), status)
 
 
@@ -60,6 +61,7 @@ def test_join_keeps_one_row_per_application(spark):
 
 
 def reply(i, company, at):
+    """A made-up factsheet row for the test."""
     return (str(i), f"f{i}.pdf", company, None, None, Decimal(1), None, "s", "r", "72", "Good Borrower", at)
 
 
@@ -144,6 +146,7 @@ def test_windows_over_data_rows_are_partitioned(spark, data_root):
 def test_more_net_income_never_lowers_the_score(spark, net_income, extra):
     from creditflow.operators.scoring import area_scores, credit_decision, statement_line_items
 
+    # a made-up statement for the test, varied only in net income
     base = "\n".join(["Revenue: Rp 2.000.000.000", "Total Assets: Rp 3.000.000.000", "Equity: Rp 1.000.000.000",
                       "Total Liabilities: Rp 2.000.000.000", "Current Assets: Rp 500.000.000",
                       "Current Liabilities: Rp 400.000.000"])

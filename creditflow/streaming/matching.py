@@ -73,14 +73,24 @@ def key_bucket(key: F.Column) -> F.Column:
     return F.coalesce(F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)), F.lit(-1)).cast("int")
 
 
+def newest_per_id(rows: DataFrame) -> DataFrame:
+    """Keep each id's row from its newest batch (used when compacting joined and factsheet rows)."""
+    rest = [c for c in rows.columns if c not in ("id", "batch")]
+    best = rows.groupBy("id").agg(F.max(F.struct("batch", *rest)).alias("r"))
+    return best.select("id", *[F.col(f"r.{c}").alias(c) for c in rest], F.col("r.batch").alias("batch"))
+
+
 def stream_matching(applications: DataFrame, ledger: DataFrame, store: TableStore, checkpoint: str,
-                    score: bool = False, trigger: dict | None = None) -> StreamingQuery:
+                    score: bool = False, trigger: dict | None = None, compact_every: int = 50) -> StreamingQuery:
     """Start the incremental matching (and, with ``score``, factsheet) stream.
 
     The accumulated identity and parsed tables are laid out by a hash bucket
     of the document key.  A batch collects the distinct buckets of the keys it
     touched (at most ``KEY_BUCKETS`` values, so the collection is bounded),
     and reads back only those buckets, instead of every row ever received.
+    Every ``compact_every`` batches the accumulated tables are folded into
+    snapshots (joined and factsheet rows reduced to the newest per id), so
+    reads combine one snapshot with at most that many recent batches.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         own = batch_folder(batch_id)
@@ -111,6 +121,13 @@ def stream_matching(applications: DataFrame, ledger: DataFrame, store: TableStor
             scored = credit_decision(area_scores(items, keep=FACTSHEET_CARRIED),
                                      keep=(*FACTSHEET_CARRIED, *AREAS))
             store.append(FACTSHEET, rule_factsheet(scored).withColumn("batch", F.lit(own)), own)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            every_bucket = list(range(-1, KEY_BUCKETS))
+            store.compact(IDENTITY, new_identity.schema, own, "key_bucket", every_bucket)
+            store.compact(PARSED, new_parsed.schema, own, "key_bucket", every_bucket)
+            store.compact(JOINED, written_joined.schema, own, reduce=newest_per_id)
+            if score:
+                store.compact(FACTSHEET, FACTSHEET_WITH_BATCH, own, reduce=newest_per_id)
 
     return (tagged_events(applications, ledger).writeStream
             .foreachBatch(process)
@@ -140,6 +157,9 @@ FACTSHEET_SCHEMA = T.StructType([
 ])
 
 
+FACTSHEET_WITH_BATCH = T.StructType([*FACTSHEET_SCHEMA.fields, T.StructField("batch", T.StringType())])
+
+
 def current_joined(store: TableStore) -> DataFrame:
     return current_rows(store, JOINED, JOINED_SCHEMA).select(*JOINED_COLUMNS)
 

@@ -109,7 +109,8 @@ def test_status_monitor_counts_late_rows(spark, data_root):
     assert counts.agg(F.sum("rows")).collect()[0][0] == len(ledger)
 
 
-def test_matching_stream_over_many_small_batches(spark, data_root):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_matching_stream_over_many_small_batches(spark, data_root, compact_every):
     from creditflow.sources.store import TableStore
     from creditflow.streaming.common import drain, table_stream
     from creditflow.streaming.matching import current_factsheet, current_joined, stream_matching
@@ -128,9 +129,13 @@ def test_matching_stream_over_many_small_batches(spark, data_root):
     store = TableStore(spark, tempfile.mkdtemp(prefix="tables-"))
     query = stream_matching(table_stream(spark, land, "loan_applications", max_files_per_trigger=1),
                             table_stream(spark, land, "ocr_ledger", max_files_per_trigger=1),
-                            store, tempfile.mkdtemp(prefix="ckpt-"), score=True, trigger={"availableNow": True})
+                            store, tempfile.mkdtemp(prefix="ckpt-"), score=True, trigger={"availableNow": True},
+                            compact_every=compact_every)
     drain(query)
-    assert len(store.batches("joined")) >= parts
+    if compact_every:
+        assert store.snapshot("joined") is not None and store.snapshot("identity") is not None
+    else:
+        assert len(store.batches("joined")) >= parts
     assert rows(current_joined(store)) == rows(documents.application_statement_match(spark, f"{data_root}/{folder}"))
     assert rows(current_factsheet(store)) == rows(factsheets.factsheet_refresh_rules(spark, f"{data_root}/{folder}"))
 

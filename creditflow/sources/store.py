@@ -161,6 +161,17 @@ class TableStore:
             writer = writer.partitionBy(partition_by)
         writer.parquet(target)
 
+    def paths_before(self, name: str, batch_id: str) -> list[str]:
+        """The newest snapshot and committed batches of ``name``, leaving out batch ``batch_id`` itself.
+
+        A micro-batch uses this to see what earlier batches wrote; on a replay
+        its own earlier output is ignored (or already folded into a snapshot,
+        in which case the replay finds nothing left to add).
+        """
+        snap = self.snapshot(name)
+        earlier = [p for p in self.batches(name) if not p.endswith(f"batch={batch_id}")]
+        return ([snap[0]] if snap else []) + earlier
+
     # -- reading appended tables --------------------------------------------
     def batches(self, name: str) -> list[str]:
         """Committed batch folders after the newest snapshot (all of them when there is none)."""

@@ -30,17 +30,20 @@ SINK = "ledger_added"
 
 
 def stream_extraction(files: DataFrame, ledger: DataFrame, store: TableStore, checkpoint: str,
-                      extractor: Extractor, trigger: dict | None = None, stage_address: str = "@") -> StreamingQuery:
+                      extractor: Extractor, trigger: dict | None = None, stage_address: str = "@",
+                      compact_every: int = 50) -> StreamingQuery:
     """Start the extraction stream over ``files`` (a streaming stage listing with content).
 
     ``trigger`` defaults to polling about every minute; pass ``{"availableNow": True}``
-    to process what is there and stop.
+    to process what is there and stop.  Every ``compact_every`` batches the rows
+    added so far are folded into a snapshot, so the "already seen" check reads
+    one snapshot and a bounded number of recent batches.
     """
     starting_names = ledger.select("file_name")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         own = batch_folder(batch_id)
-        earlier = [p for p in store.batches(SINK) if not p.endswith(f"batch={own}")]
+        earlier = store.paths_before(SINK, own)
         seen = starting_names
         if earlier:
             seen = seen.unionByName(batch.sparkSession.read.schema(ADDED_LEDGER).parquet(*earlier).select("file_name"))
@@ -49,6 +52,8 @@ def stream_extraction(files: DataFrame, ledger: DataFrame, store: TableStore, ch
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         extracted = document_extract(todo, extractor, carry=("file_name", "file_url", "size", "last_modified"))
         store.append(SINK, ledger_rows(extracted, now).select(*LEDGER_COLUMNS), own)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            store.compact(SINK, ADDED_LEDGER, own)
 
     return (files.writeStream
             .foreachBatch(process)

@@ -28,17 +28,21 @@ SINK = "applications_added"
 
 
 def stream_intake(posts: DataFrame, applications: DataFrame, store: TableStore, checkpoint: str, stage_dir: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Start the intake stream over ``posts`` (a streaming submissions table)."""
+                  trigger: dict | None = None, compact_every: int = 50) -> StreamingQuery:
+    """Start the intake stream over ``posts`` (a streaming submissions table).
+
+    Every ``compact_every`` batches the appended and quarantined rows are folded
+    into snapshots, so the redelivery check reads a bounded number of folders.
+    """
     starting_max = applications.select(F.max("id").alias("id"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         own = batch_folder(batch_id)
-        earlier = [p for p in store.batches(SINK) if not p.endswith(f"batch={own}")]
+        earlier = store.paths_before(SINK, own)
         done = spark.read.schema(APPENDED).parquet(*earlier) if earlier else spark.createDataFrame([], APPENDED)
         fresh = batch.join(done.select("post_id"), "post_id", "left_anti")
-        rejected_before = [p for p in store.batches("quarantine") if not p.endswith(f"batch={own}")]
+        rejected_before = store.paths_before("quarantine", own)
         if rejected_before:
             fresh = fresh.join(spark.read.parquet(*rejected_before).select("post_id"), "post_id", "left_anti")
         known = starting_max.unionByName(done.select("id"))
@@ -47,6 +51,9 @@ def stream_intake(posts: DataFrame, applications: DataFrame, store: TableStore,
         store.append("quarantine", rejected, own)
         store.append("landed", land_documents(documents_to_land(fresh), stage_dir), own)
         store.append(SINK, rows, own)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            store.compact(SINK, APPENDED, own)
+            store.compact("quarantine", rejected.schema, own)
 
     return (posts.writeStream
             .foreachBatch(process)

@@ -185,3 +185,35 @@ def test_replayed_intake_batch_keeps_ids(spark, data_root):
     replay_last_batch(checkpoint)
     again = {r.post_id: r.id for r in streams.intake_stream(spark, land).collect()}
     assert again == first
+
+
+def test_extraction_and_intake_streams_with_snapshots(spark, data_root):
+    from creditflow.sources.store import TableStore
+    from creditflow.streaming.common import drain, table_stream
+    from creditflow.streaming.extraction import added_rows as extracted_rows, stream_extraction
+    from creditflow.streaming.intake import added_rows as intake_rows, stream_intake
+    from creditflow.operators.extraction import utf8_extractor
+
+    folder = "odd"
+    land = tempfile.mkdtemp(prefix="landing-")
+    files, posts = source(data_root, folder, "statement_files"), source(data_root, folder, "submissions")
+    for i in range(3):
+        drop(land, "statement_files", i, files.slice(len(files) * i // 3, len(files) // 3 + 1))
+        drop(land, "submissions", i, posts.slice(len(posts) * i // 3, len(posts) // 3 + 1))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tables-"))
+    drain(stream_extraction(table_stream(spark, land, "statement_files", max_files_per_trigger=1),
+                            tables.ocr_ledger(spark, f"{data_root}/{folder}"), store, tempfile.mkdtemp(),
+                            utf8_extractor, {"availableNow": True}, compact_every=1))
+    assert store.snapshot("ledger_added") is not None
+    got = extracted_rows(store)
+    batch = documents.statement_extraction_run(spark, f"{data_root}/{folder}")
+    assert sorted(r.file_name for r in got.collect()) == sorted(r.file_name for r in batch.collect())
+
+    intake_store = TableStore(spark, tempfile.mkdtemp(prefix="tables-"))
+    drain(stream_intake(table_stream(spark, land, "submissions", max_files_per_trigger=1),
+                        tables.applications(spark, f"{data_root}/{folder}"), intake_store, tempfile.mkdtemp(),
+                        tempfile.mkdtemp(prefix="stage-"), {"availableNow": True}, compact_every=1))
+    added = intake_rows(intake_store).collect()
+    expected = intake.application_intake(spark, f"{data_root}/{folder}").collect()
+    assert sorted(r.post_id for r in added) == sorted(r.post_id for r in expected)
+    assert len({r.id for r in added}) == len(added)

@@ -188,3 +188,28 @@ def test_flagship_scans_are_pruned_and_filtered(spark, data_root):
     assert "EqualTo(processing_status,PROCESSED)" in plan
     # the application scan reads ids, names and hashes only, never payloads or addresses
     assert "raw_payload" not in plan and "business_address" not in plan
+
+
+def test_failed_replace_keeps_previous_version(spark):
+    import tempfile
+
+    import pytest
+
+    from creditflow.sources.store import TableStore
+
+    # a made-up table whose second version fails while it is being written
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tables-"))
+    store.replace("t", spark.range(3))
+    failing = spark.range(5).select(
+        F.when(F.col("id") == 4, F.raise_error(F.lit("write fails midway"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        store.replace("t", failing)
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2]
+
+
+def test_factsheet_merge_is_idempotent(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    first = sorted(tuple(r) for r in factsheets.factsheet_upsert(spark, data_dir).collect())
+    second = sorted(tuple(r) for r in factsheets.factsheet_upsert(spark, data_dir).collect())
+    assert first == second

@@ -8,6 +8,7 @@ each file is wrapped in its own ``try`` so one bad file never fails the run.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -43,8 +44,6 @@ def pdf_layout_extractor(content: bytes, mode: str = "layout") -> str | None:
     if not data.startswith(b"%PDF"):
         return utf8_extractor(data, mode)
     try:
-        import io
-
         import pypdf
     except ImportError:
         raise ValueError("no PDF parser installed") from None

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import io
+import os
+import uuid
+import zipfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job in this package assumes: adaptive execution (coalescing and
@@ -72,11 +77,6 @@ def ship_package(spark: SparkSession) -> None:
     written to the shared checkpoint folder, and shipped with ``addPyFile``,
     Spark's own code-distribution mechanism.
     """
-    import io
-    import os
-    import uuid
-    import zipfile
-
     sc = spark.sparkContext
     if getattr(sc, "_creditflow_shipped", False):
         return

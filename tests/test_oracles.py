@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from creditflow.plans import analytics, documents, factsheets, intake, models, quality, scoring
+from creditflow.plans import analytics, documents, factsheets, intake, models, quality, scoring, streams
 from creditflow.plans.oracles import oracle_queries
 
 from tests.compare import assert_same_rows
 
-QUERY_MODULES = [analytics, documents, factsheets, intake, models, quality, scoring]
+QUERY_MODULES = [analytics, documents, factsheets, intake, models, quality, scoring, streams]
 
 
 def query_function(name: str):

@@ -213,3 +213,21 @@ def test_factsheet_merge_is_idempotent(spark, data_root):
     first = sorted(tuple(r) for r in factsheets.factsheet_upsert(spark, data_dir).collect())
     second = sorted(tuple(r) for r in factsheets.factsheet_upsert(spark, data_dir).collect())
     assert first == second
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=500), min_size=1, max_size=30), st.integers(min_value=1, max_value=5))
+def test_late_rows_across_id_blocks_match_brute_force(spark, minutes, block_size):
+    from creditflow.operators.quality import late_application_rows
+
+    # made-up applications for the test: id i was created at minute minutes[i]
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i + 1, start + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    df = spark.createDataFrame(rows, "id bigint, created_at timestamp_ntz")
+    got = {r.id: (r.previous_max_at, r.lag_seconds) for r in late_application_rows(df, block_size).collect()}
+    want, running = {}, None
+    for app_id, created in rows:
+        if running is not None and created < running:
+            want[app_id] = (running, (running - created).total_seconds())
+        running = created if running is None else max(running, created)
+    assert got == want

@@ -13,4 +13,4 @@ The package is a set of plain DataFrame functions:
 * ``streaming`` – Structured Streaming jobs that keep the derived tables current.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

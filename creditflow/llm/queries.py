@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import simhash
+from creditflow.llm import bpe, decontamination, simhash, token_files
+from creditflow.session import checkpoint_root
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -16,3 +20,31 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle_words=3, distance=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def tokenizer_path() -> str:
+    """The vocabulary the queries encode with, from the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files and return each document's place and checksum, read back from them."""
+    path = f"{checkpoint_root(spark)}/token-files/{uuid.uuid4().hex}"
+    token_files.write_tokens(read(spark, data_dir, "documents"), tokenizer_path(), path, end_id=2)
+    return token_files.read_documents(spark, path)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, returning digests of its ids and of the decoded text."""
+    encoded = bpe.encode_documents(read(spark, data_dir, "documents"), tokenizer_path())
+    decoded = bpe.decode_documents(encoded, tokenizer_path())
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents contain benchmark passages, how many of their words, and from which items."""
+    found = decontamination.contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))

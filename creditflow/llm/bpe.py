@@ -26,7 +26,7 @@ from creditflow.session import ship_package
 WORD_PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 UNEVEN_SPACE = regex.compile(r" \s")
-TEXT_TOGETHER = 24 << 20
+TEXT_TOGETHER = 8 << 20
 
 
 def byte_letters() -> dict[str, int]:

@@ -40,19 +40,6 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def pieces_of(text: str) -> list[str]:
-    """Parts of ``text`` that are encoded independently of each other.
-
-    A space before a non-space character always begins a word, so cutting
-    there is safe; only text with other runs of white space needs the pattern.
-    """
-    if UNEVEN_SPACE.search(text):
-        return WORD_PATTERN.findall(text)
-    head, *rest = text.split(" ")
-    tail = [" " + r for r in rest]
-    return [head, *tail] if head else tail
-
-
 def words_of(piece: str) -> list[str]:
     """The words of a piece; the pattern is spared where letters are followed by at most one full stop or comma."""
     if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
@@ -64,24 +51,42 @@ def words_of(piece: str) -> list[str]:
 
 def encode_texts(texts: Iterable[str], special: dict[str, int],
                  encode_words: Callable[[list[str]], list[bytes]]) -> list[bytes]:
-    """Packed ids of every text, encoding each distinct word of all texts once."""
+    """Packed ids of every text, encoding each distinct word of all texts once.
+
+    A space before a non-space character always begins a word, so a text is
+    cut there, and each distinct piece gets a number; ``spaced`` holds pieces
+    without that space.  Only text with other runs of white space needs the pattern.
+    """
     splitter = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-    number: defaultdict[str | int, int] = defaultdict(count().__next__)
+    following = count()
+    plain: defaultdict[str | int, int] = defaultdict(following.__next__)
+    spaced: defaultdict[str, int] = defaultdict(following.__next__)
     rows = []
     for text in texts:
         row: list[int] = []
         for part in splitter.split(text) if splitter else [text]:
             if part in special:
-                row.append(number[special[part]])
+                row.append(plain[special[part]])
+            elif UNEVEN_SPACE.search(part) or part[-1:] == " ":
+                row.extend(map(plain.__getitem__, WORD_PATTERN.findall(part)))
             elif part:
-                row += [number[piece] for piece in pieces_of(part)]
+                head, *rest = part.split(" ")
+                if head:
+                    row.append(plain[head])
+                row.extend(map(spaced.__getitem__, rest))
         rows.append(row)
-    words = [[] if isinstance(piece, int) else words_of(piece) for piece in number]
+    pieces: list[str | int] = [0] * (len(plain) + len(spaced))
+    for piece, number in plain.items():
+        pieces[number] = piece
+    for piece, number in spaced.items():
+        pieces[number] = " " + piece
+    words = [[] if piece.__class__ is int else words_of(piece) for piece in pieces]
     single = list({word for found in words for word in found})
     ids = dict(zip(single, encode_words(single)))
-    packed = [piece.to_bytes(4, "little") if isinstance(piece, int) else b"".join([ids[word] for word in found])
-              for piece, found in zip(number, words)]
-    return [b"".join([packed[i] for i in row]) for row in rows]
+    packed = [piece.to_bytes(4, "little") if piece.__class__ is int else
+              ids[found[0]] if len(found) == 1 else b"".join([ids[word] for word in found])
+              for piece, found in zip(pieces, words)]
+    return [b"".join(map(packed.__getitem__, row)) for row in rows]
 
 
 class Vocabulary:

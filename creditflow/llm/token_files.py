@@ -18,6 +18,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from creditflow.session import ship_package
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
-WORDS_KEPT = 600_000
+WORDS_KEPT = 800_000
+TEXT_TOGETHER = 20 << 20
 SCHEMA = ("part int, chunk int, first_id long, n_ids long, doc_ids array<bigint>, doc_lengths array<bigint>, "
           "block_ids int, plane_sizes array<int>, planes binary")
 
@@ -70,7 +72,7 @@ class LibraryWords:
             self.known.clear()
             new = words
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, [np.array(f.ids, "<u4").tobytes() for f in found]))
+        self.known.update(zip(new, [pack("<%dI" % len(f.ids), *f.ids) for f in found]))
         return [self.known[w] for w in words]
 
 
@@ -97,7 +99,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
             _loaded[key] = LibraryWords(definition.value)
         words = _loaded[key]
         part, chunk, first = TaskContext.get().partitionId(), 0, 0
-        for rows in gathered(batches):
+        for rows in gathered(batches, TEXT_TOGETHER):
             doc_ids = rows.column("doc_id").to_pylist()
             texts = encode_texts((t or "" for t in rows.column("text").to_pylist()), words.special, words)
             lengths = np.array([len(t) // 4 + 1 for t in texts], np.int64)

@@ -122,3 +122,17 @@ def text_groups(batch: pa.RecordBatch | pa.Table, column: str = "text",
         held += len(text) + 1
     if group:
         yield at, group
+
+
+def text_buffers(texts: list[bytes]) -> list[list[bytes]]:
+    """Consecutive texts in lists of about one hashing buffer."""
+    size = np.cumsum([len(t) for t in texts]) // BUFFER_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
+    return [texts[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
+def cover(starts: np.ndarray, length: int, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in a run of ``length`` from any of ``starts``."""
+    begun = np.bincount(starts, minlength=size + 1)
+    ended = np.bincount(np.minimum(starts + length, size), minlength=size + 1)
+    return np.cumsum(begun - ended)[:size] > 0

@@ -12,20 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.hashing import BASES, BUFFER_BYTES, SPACES, Words, run_hashes, split_words, word_bytes
+from creditflow.llm.hashing import BASES, SPACES, Words, cover, run_hashes, split_words, text_buffers, word_bytes
 from creditflow.llm.repeats import bucket_rows, bucketed, plan_layout, possibly_repeated, repeated_cells
 from creditflow.session import ship_package
 
 _IS_WORD = word_bytes(spaces=SPACES)
 
 
-def _buffers(texts: list[bytes]) -> list[list[bytes]]:
-    """Consecutive texts in lists of about one hashing buffer."""
-    size = np.cumsum([len(t) for t in texts]) // BUFFER_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
-    return [texts[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
-
-
 def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word of every window, and two independent hashes of its words."""
     at = words.runs(length)
@@ -33,18 +26,10 @@ def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _window_keys(texts: list[bytes], length: int) -> np.ndarray:
-    found = [_windows(split_words(part, _IS_WORD), length)[1] for part in _buffers(texts)]
+    found = [_windows(split_words(part, _IS_WORD), length)[1] for part in text_buffers(texts)]
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def _cover(starts: np.ndarray, length: int, size: int) -> np.ndarray:
-    """Which of ``size`` places lie in a run of ``length`` from any of ``starts``."""
-    turns = np.zeros(size + 1, np.int64)
-    np.add.at(turns, starts, 1)
-    np.add.at(turns, np.minimum(starts + length, size), -1)
-    return np.cumsum(turns[:-1]) > 0
-
-
 def _without(text: bytes, start: np.ndarray, removed: np.ndarray) -> bytes:
     """``text`` without its removed words and the white space after each of them."""
     turns = np.flatnonzero(np.diff(np.concatenate([[False], removed, [False]]).astype(np.int8)))
@@ -72,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         """Words by buffer, and of every possibly repeated window: its first word in the bucket and its hashes."""
         _, raw = bucket_rows(rows)
         parts, found, before = [], [], 0
-        for part in _buffers(raw):
+        for part in text_buffers(raw):
             words = split_words(part, _IS_WORD)
             at, one, two = _windows(words, window)
             parts.append(words)
@@ -115,7 +100,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         parts, at, _, _ = candidates(rows, known.filter(is_answer))
         wrong = known.filter(known.column("word").is_valid()).column("word").to_numpy()
         size = sum(len(w.start) for w in parts)
-        removed = _cover(np.setdiff1d(at, wrong), window, size)
+        removed = cover(np.setdiff1d(at, wrong), window, size)
         ordered, raw = bucket_rows(rows)
         out, row, before = [], 0, 0
         original = ordered.column("text").to_pylist()

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import bpe, decontamination, passages, simhash, token_files
+from creditflow.llm import bpe, decontamination, passages, simhash, suffix_dedup, token_files
 from creditflow.session import checkpoint_root
 
 
@@ -55,3 +55,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = passages.remove_repeated_passages(read(spark, data_dir, "documents"), window=35)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document an earlier one already holds, and a digest of the rest."""
+    cleaned = suffix_dedup.remove_earlier_strings(read(spark, data_dir, "documents"), length=50)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

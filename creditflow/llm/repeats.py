@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from creditflow.llm.hashing import BASES, mix
 from creditflow.llm.token_files import pack_planes, unpack_planes
 
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 6 << 20
 SHARD_CELLS = 1 << 22
 ROWS = 2
 CELLS_PER_KEY = 8

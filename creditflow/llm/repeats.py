@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.hashing import BASES, mix
@@ -49,11 +49,14 @@ def plan_layout(docs: DataFrame, keys_per_byte: float) -> Layout:
                   shards=keys * ROWS // SHARD_CELLS + 1)
 
 
+def bucket_of(doc_id: Column, layout: Layout) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(layout.buckets)).cast("int")
+
+
 def bucketed(docs: DataFrame, layout: Layout) -> DataFrame:
     """(bucket, doc_id, text); every use of the result in one plan shares one shuffle of the texts."""
     doc_id = F.col("doc_id").cast("long")
-    return docs.select(F.pmod(F.xxhash64(doc_id), F.lit(layout.buckets)).cast("int").alias("bucket"),
-                       doc_id.alias("doc_id"), "text")
+    return docs.select(bucket_of(doc_id, layout).alias("bucket"), doc_id.alias("doc_id"), "text")
 
 
 def bucket_rows(rows: pa.Table) -> tuple[pa.Table, list[bytes]]:

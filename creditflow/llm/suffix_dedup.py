@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.hashing import BASES, byte_values, cover, mix, powers, run_hashes, text_buffers
-from creditflow.llm.repeats import bucket_rows, bucketed, plan_layout, possibly_repeated, repeated_cells
+from creditflow.llm.repeats import bucket_of, bucket_rows, bucketed, plan_layout, possibly_repeated, repeated_cells
 from creditflow.session import ship_package
 
 LAST = np.iinfo(np.int64).max
@@ -63,7 +63,7 @@ def shared_windows(pieces: np.ndarray, low: np.ndarray, high: np.ndarray, doc: n
 
 @dataclass
 class Anchors:
-    """Anchors of a buffer of texts: position, hash, the piece around each, its window columns and its own hash."""
+    """Anchors of a buffer of texts: the position and hash of each, and the number of its text."""
     at: np.ndarray
     value: np.ndarray
     text: np.ndarray
@@ -96,6 +96,15 @@ def _anchor_keys(texts: list[bytes], length: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+def _piece_keys(pieces: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A hash of each piece and its window columns."""
+    key = np.empty(len(pieces), np.uint64)
+    for a in range(0, len(pieces), 1 << 15):
+        part = slice(a, a + (1 << 15))
+        key[part] = (byte_values(pieces[part]) * powers(BASES[0], pieces.shape[1])).sum(axis=1, dtype=np.uint64)
+    return mix(key + low.astype(np.uint64) * np.uint64(BASES[1]) + high.astype(np.uint64) * np.uint64(BASES[2]))
+
+
 def _pieces(data: np.ndarray, begins: np.ndarray, at: np.ndarray, text: np.ndarray,
             length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The bytes around each anchor (0 beyond its text), its first and last window column, and a hash of all three."""
@@ -109,11 +118,7 @@ def _pieces(data: np.ndarray, begins: np.ndarray, at: np.ndarray, text: np.ndarr
     column = np.arange(width)
     inside = (column >= low[edge, None]) & (column < (begins[text + 1] - left)[edge, None])
     pieces[edge] *= inside
-    key = np.empty(len(at), np.uint64)
-    for a in range(0, len(at), 1 << 15):
-        part = slice(a, a + (1 << 15))
-        key[part] = (byte_values(pieces[part]) * powers(BASES[0], width)).sum(axis=1, dtype=np.uint64)
-    return pieces, low, high, mix(key + low.astype(np.uint64) * np.uint64(BASES[1]) + high.astype(np.uint64) * np.uint64(BASES[2]))
+    return pieces, low, high, _piece_keys(pieces, low, high)
 
 
 def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -150,14 +155,13 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
             out.append((row, begins, at, anchors.value[chosen], ids[row + text], *_pieces(data, begins, at, text, length)))
         return ordered, raw, out
 
-    schema = "part int, piece binary, low int, high int, bucket int, doc_id long, key long"
+    schema = "part int, piece binary, columns int, doc_id long"
 
     def cut_out(rows: pa.Table, known: pa.Table) -> pa.Table:
-        names = ["part", "piece", "low", "high", "bucket", "doc_id", "key"]
-        kinds = [pa.int32(), pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+        names = ["part", "piece", "columns", "doc_id"]
+        kinds = [pa.int32(), pa.binary(), pa.int32(), pa.int64()]
         tables = [pa.Table.from_arrays([pa.array([], k) for k in kinds], names)]
         if rows.num_rows:
-            bucket = rows.column("bucket")[0].as_py()
             _, _, found = candidates(rows, known)
             seen = np.empty(0, np.uint64)
             for _, _, _, value, doc, pieces, low, high, key in found:
@@ -170,22 +174,22 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                     np.arange(len(first) + 1, dtype=np.int32) * np.int32(width)), pa.py_buffer(packed)])
                 tables.append(pa.Table.from_arrays(
                     [pa.array((value[first] % np.uint64(layout.buckets)).astype(np.int32)), binary,
-                     pa.array(low[first].astype(np.int32)), pa.array(high[first].astype(np.int32)),
-                     pa.array(np.full(len(first), bucket, np.int32)), pa.array(doc[first]), pa.array(key[first].view(np.int64))],
-                    names))
+                     pa.array((low[first] * width + high[first]).astype(np.int32)), pa.array(doc[first])], names))
         return pa.concat_tables(tables)
 
     def settle(rows: pa.Table) -> pa.Table:
         """Pieces whose earliest document keeps some of their windows, with a bit for each window it loses."""
-        low, high, doc = (rows.column(c).to_numpy() for c in ("low", "high", "doc_id"))
         pieces = np.frombuffer(b"".join(rows.column("piece").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+        (low, high), doc = np.divmod(rows.column("columns").to_numpy(), pieces.shape[1]), rows.column("doc_id").to_numpy()
         lost = shared_windows(pieces, low, high, doc, length)
         every = (np.int64(1) << (high.astype(np.int64) + 1)) - (np.int64(1) << low.astype(np.int64))
         keeps = pa.array(lost != every)
-        return rows.select(["bucket", "doc_id", "key"]).append_column("lost", pa.array(lost)).filter(keeps)
+        key = _piece_keys(pieces, low, high).view(np.int64)
+        return pa.Table.from_arrays([rows.column("doc_id"), pa.array(key), pa.array(lost)], ["doc_id", "key", "lost"]).filter(keeps)
 
     cut = texts.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(cut_out, schema)
-    settled = cut.groupBy("part").applyInArrow(settle, "bucket int, doc_id long, key long, lost long")
+    settled = cut.groupBy("part").applyInArrow(settle, "doc_id long, key long, lost long")
+    settled = settled.withColumn("bucket", bucket_of(F.nullif("doc_id", F.lit(LAST)), layout))
     known = answers.unionByName(settled, allowMissingColumns=True)
 
     def clean(rows: pa.Table, known: pa.Table) -> pa.Table:

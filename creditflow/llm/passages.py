@@ -38,6 +38,19 @@ def _without(text: bytes, start: np.ndarray, removed: np.ndarray) -> bytes:
     return b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
 
 
+def cut_passages(docs: DataFrame, window: int = 35) -> DataFrame:
+    """``docs`` with every column and row as it is, but ``text`` without repeated passages and ``n_chars`` to match.
+
+    Only documents that lose words are joined back, so the others keep their
+    text byte for byte.  ``doc_id`` must tell documents apart.
+    """
+    cleaned = remove_repeated_passages(docs, window).where("n_removed > 0").select("doc_id", F.col("text").alias("cleaned"))
+    joined = docs.join(cleaned, "doc_id", "left")
+    text = F.coalesce("cleaned", "text")
+    changed = {"text": text, "n_chars": F.when(F.col("cleaned").isNotNull(), F.length("cleaned").cast("long")).otherwise(F.col("n_chars"))}
+    return joined.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """Every document as (doc_id, n_words, n_removed, text) without its repeated passages.
 

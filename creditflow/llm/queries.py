@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import bpe, decontamination, passages, simhash, suffix_dedup, token_files
+from creditflow.llm import (
+    bpe, decontamination, line_cleaning, page_text, passages, simhash, site_quality, suffix_dedup, token_files, toxicity)
 from creditflow.session import checkpoint_root
 
 
@@ -61,3 +62,27 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document an earlier one already holds, and a digest of the rest."""
     cleaned = suffix_dedup.remove_earlier_strings(read(spark, data_dir, "documents"), length=50)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    found = page_text.extract_main_text(read(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a network that learns from two thirds of the labelled ones."""
+    docs = read(spark, data_dir, "documents")
+    scored = toxicity.score_documents(docs, toxicity.train_on(docs, read(spark, data_dir, "labels")))
+    return scored.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether it survives line-by-line cleaning."""
+    return line_cleaning.clean_lines(read(spark, data_dir, "documents")).drop("text")
+
+
+def site_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document from its text, its source and the source's documents in its language."""
+    return site_quality.judge_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))

@@ -23,7 +23,7 @@ from creditflow.session import ship_package
 WINDOW, STRIDE = 32, 16
 WORD_ROWS, GRAM_ROWS, VECTOR, STATES, ATTENTION = 1 << 13, 1 << 15, 12, 8, 8
 PREFIX = 10  # bytes of a word's longest beginning
-MAX_POSITIVE, MAX_NEGATIVE = 2_000, 3_000  # labelled documents that a model is trained on
+MAX_POSITIVE, MAX_NEGATIVE = 1_200, 1_800  # labelled documents that a model is trained on
 DECAY = 0.5  # how fast vectors of words and grams that stop mattering fall back to zero
 _IS_WORD = word_bytes(letters=LETTERS)
 
@@ -194,7 +194,7 @@ def _surprise(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
 
 def _telling_words(words: Words, f: Features, number: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """How typical of toxic texts each distinct word is, by itself or by its grams; counts are of texts."""
-    text, word = np.unique(np.stack([words.text, number]), axis=1)
+    text, word = np.divmod(np.unique(words.text * len(f.word) + number), len(f.word))
     size = np.diff(np.append(f.first, len(f.gram)))
     counts = [np.bincount(word[labels[text] == y], minlength=len(f.word)) for y in (1, 0)]
     grams = _surprise(*(np.bincount(f.gram, np.repeat(c, size), GRAM_ROWS) for c in counts))

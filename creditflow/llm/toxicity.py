@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.decontamination import LETTERS
-from creditflow.llm.hashing import BASES, Words, byte_values, mix, powers, split_words, text_groups, word_bytes
+from creditflow.llm.hashing import BASES, Words, byte_values, mix, powers, split_words, text_buffers, text_groups, word_bytes
 from creditflow.session import ship_package
 
 WINDOW, STRIDE = 32, 16
@@ -192,9 +192,44 @@ def _surprise(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     return np.maximum(0, (toxic - expected) / np.sqrt(expected + 1))
 
 
-def _telling_words(words: Words, f: Features, number: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _learning_words(texts: list[bytes]) -> tuple[Features, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Features of the distinct words of all texts; number and text of every word; words and text of every window.
+
+    Texts are taken a buffer at a time, so the hashes of single bytes never fill the memory.
+    """
+    values, own, grams, sizes, numbers, owners, windows, window_text = ([] for _ in range(8))
+    row = distinct = 0
+    for part in text_buffers(texts):
+        words = split_words(part, _IS_WORD, lower=True)
+        if len(words.value):
+            f, number = word_features(words)
+            places, text = window_words(words)
+            values.append(np.unique(words.value))
+            own.append(f.word)
+            grams.append(f.gram)
+            sizes.append(np.diff(np.append(f.first, len(f.gram))))
+            numbers.append(number + distinct)
+            owners.append(words.text + row)
+            windows.append(np.where(places >= 0, number[places] + distinct, -1).astype(np.int32))
+            window_text.append(text + row)
+            distinct += len(f.word)
+        row += len(part)
+    if not values:
+        empty = np.empty(0, np.int64)
+        return Features(empty, empty, empty), empty, empty, np.empty((0, WINDOW), np.int32), empty
+    _, example, renumber = np.unique(np.concatenate(values), return_index=True, return_inverse=True)
+    size = np.concatenate(sizes)
+    first, taken = np.cumsum(size) - size, size[example]
+    start = np.cumsum(taken) - taken
+    gram = np.concatenate(grams)[np.repeat(first[example] - start, taken) + np.arange(int(taken.sum()))]
+    joined = np.concatenate(windows)
+    return (Features(np.concatenate(own)[example], gram, start), renumber[np.concatenate(numbers)], np.concatenate(owners),
+            np.where(joined >= 0, renumber[joined], -1).astype(np.int32), np.concatenate(window_text))
+
+
+def _telling_words(owner: np.ndarray, f: Features, number: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """How typical of toxic texts each distinct word is, by itself or by its grams; counts are of texts."""
-    text, word = np.divmod(np.unique(words.text * len(f.word) + number), len(f.word))
+    text, word = np.divmod(np.unique(owner * len(f.word) + number), len(f.word))
     size = np.diff(np.append(f.first, len(f.gram)))
     counts = [np.bincount(word[labels[text] == y], minlength=len(f.word)) for y in (1, 0)]
     grams = _surprise(*(np.bincount(f.gram, np.repeat(c, size), GRAM_ROWS) for c in counts))
@@ -213,16 +248,13 @@ def train(texts: list[str | None], labels: list[int], rounds: int = 3, steps: in
     network = Network()
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     labels = np.array(labels, np.float32)
-    words = split_words(raw, _IS_WORD, lower=True)
-    if not len(words.value) or len(np.unique(labels[words.text])) < 2:
+    f, number, owner, windows, text = _learning_words(raw)
+    if not len(owner) or len(np.unique(labels[owner])) < 2:
         network.weights["shift"][:] = 5 if len(labels) and labels.min() == 1 else -5
         network.weights["out"][:] = 0
         return network
-    f, number = word_features(words)
     size = np.diff(np.append(f.first, len(f.gram)))
-    windows, text = window_words(words)
-    windows = np.where(windows >= 0, number[windows], -1)
-    told = np.append(_telling_words(words, f, number, labels), 0)[windows].sum(axis=1)
+    told = np.append(_telling_words(owner, f, number, labels), 0).astype(np.float32)[windows].sum(axis=1)
     draw = np.random.default_rng(11)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.weights.items()}
     for step in range(rounds * steps):

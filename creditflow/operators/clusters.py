@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.operators.components import connected_components
 from creditflow.session import ensure_checkpoint_dir
 
 
@@ -18,37 +19,21 @@ def application_links(applications: DataFrame) -> DataFrame:
     return by_hash.unionByName(by_contact).distinct()
 
 
-def connected_labels(links: DataFrame, nodes: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
+def connected_labels(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Least node id of every node's connected component in the node-link bipartite graph.
 
-    Minimum-label propagation: each round a link takes the least label of its
-    nodes, then each node the least label of its links.  Both steps are
-    ``groupBy ... min`` aggregates, combined map-side before the shuffle, so a
-    link shared by a huge number of applications never collects its members in
-    one task.  The link table is checkpointed once, labels every few rounds
-    (lineage stays short and survives lost executors); rounds stop when no
-    label changes, which takes about half the longest chain of links.
+    Each link is replaced by its least node, so an application shares an edge
+    with one other per link, however many use that link.  The least nodes are
+    stored first: the join then shuffles both sides, and adaptive execution can
+    split the partition of a link that a large share of applications use.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(nodes.sparkSession)
     links = links.checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        link_label = links.join(labels, "id").groupBy("link").agg(F.min("label").alias("link_label"))
-        offered = links.join(link_label, "link").groupBy("id").agg(F.min("link_label").alias("offered"))
-        updated = (labels.join(offered, "id", "left")
-                   .select("id", F.least(F.col("label"), F.coalesce("offered", F.col("label"))).alias("label"),
-                           (F.col("offered") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("id", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    least = links.groupBy("link").agg(F.min("id").alias("first")).checkpoint().select(
+        F.concat("link", F.lit("")).alias("link"), "first")
+    found = connected_components(links.join(least, "link").where("id != first").select("id", "first"))
+    return nodes.join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("label"))
 
 
 def applicant_clusters(applications: DataFrame) -> DataFrame:

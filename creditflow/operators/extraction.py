@@ -92,7 +92,7 @@ def ledger_rows(extracted: DataFrame, now) -> DataFrame:
         F.sha2(F.concat(F.col("file_name"), F.col("size").cast("string"), F.col("last_modified")), 256)
         .alias("reference_hash"),
         layout.alias("extracted_layout"),
-        F.lit(now).cast("timestamp_ntz").alias("processed_at"),
+        F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("processed_at"),
         F.col("size").alias("file_size"),
         "last_modified",
         F.length(layout).cast("bigint").alias("content_length"),

@@ -11,7 +11,6 @@ Replies are not reproducible, so jobs write them before anything reuses them.
 
 from __future__ import annotations
 
-import re
 import time
 from collections.abc import Callable
 
@@ -27,8 +26,8 @@ BackendFactory = Callable[[], Client]
 
 # Instructions sent ahead of the statement text; the analysis instruction restates the scorecard.
 SUMMARY_INSTRUCTION = (
-    "Summarise this financial statement briefly and conclude whether the company is eligible "
-    "for the loan it requested:\n"
+    "Read the financial statement below.  In at most five sentences, report its main figures and trends, "
+    "then state on its own line whether they support granting credit.\n"
 )
 ANALYSIS_INSTRUCTION = (
     "Score this company's financial statement with the six-area weighted scorecard: profitability 25% "
@@ -68,12 +67,13 @@ def prompt_build(joined: DataFrame, summary_instruction: str = SUMMARY_INSTRUCTI
 def batch_complete(df: DataFrame, prompt_col: str, backend: BackendFactory, reply_col: str = "reply",
                    batch_size: int = 16, retries: int = 2, backoff_seconds: float = 1.0,
                    max_clients: int | None = None) -> DataFrame:
-    """Add ``reply_col``: one model reply per row (NULL for a NULL prompt or a call that kept failing).
+    """Add ``reply_col``: one model reply per row (NULL for a NULL prompt).
 
     Distinct prompts are keyed by their SHA-256, completed once, and joined
     back; the join is many-to-one, so a prompt shared by a large share of rows
     is split by adaptive skew handling rather than landing in one task.  A
-    failed chunk is retried ``retries`` times with exponential backoff.
+    failed chunk is retried ``retries`` times with exponential backoff; if it
+    still fails, so does the job, and no partial result is written.
     ``max_clients`` spreads the distinct prompts over that many tasks, which
     bounds how many clients call the service at once.
     """
@@ -86,7 +86,7 @@ def batch_complete(df: DataFrame, prompt_col: str, backend: BackendFactory, repl
                 return list(client(chunk))
             except Exception:
                 if attempt == retries:
-                    return [None] * len(chunk)
+                    raise
                 time.sleep(backoff_seconds * (2 ** attempt))
 
     def call(batches):
@@ -150,57 +150,6 @@ def model_factsheet(joined: DataFrame, backend: BackendFactory) -> DataFrame:
                            "loan_purpose", "summary", "result", "score", "classify_borrower")
 
 
-# -- offline client -------------------------------------------------------------
-
-_NUMBER = re.compile(r"[0-9]+(?:\.[0-9]+)?")
-
-
-def offline_backend(task: str) -> BackendFactory:
-    """A deterministic offline client for running the model jobs without a model service.
-
-    It answers only what can be read off the prompt: the score task returns
-    the number after ``Credit Score`` (or the first number), the label task
-    applies the 50-point cut to the number it is given, and the summary and
-    analysis tasks reply that no model is configured.  Replace it with a real
-    client factory in production.
-    """
-
-    def client(prompts: list[str]) -> list[str | None]:
-        replies = []
-        for prompt in prompts:
-            body = prompt.split("\n", 1)[-1] if prompt is not None else None
-            if body is None:
-                replies.append(None)
-            elif task == "score":
-                tail = re.split(r"(?i)credit score", body, maxsplit=1)
-                found = _NUMBER.search(tail[-1])
-                replies.append(found.group(0) if found else "N/A")
-            elif task == "label":
-                found = _NUMBER.search(body)
-                replies.append(None if not found else
-                               "Good Borrower" if float(found.group(0)) >= 50 else "Bad Borrower")
-            else:
-                replies.append(f"No language model is configured; {task} not generated.")
-        return replies
-
-    return lambda: client
-
-
-def offline_backends() -> BackendFactory:
-    """One offline factory that picks its task from the instruction the prompt starts with."""
-    tasks = [(SCORE_INSTRUCTION, "score"), (LABEL_INSTRUCTION, "label"),
-             (SUMMARY_INSTRUCTION, "summary"), (ANALYSIS_INSTRUCTION, "analysis")]
-
-    def client(prompts: list[str]) -> list[str | None]:
-        out = []
-        for prompt in prompts:
-            task = next((t for text, t in tasks if prompt is not None and prompt.startswith(text)), "summary")
-            out.extend(offline_backend(task)()([prompt]))
-        return out
-
-    return lambda: client
-
-
 FACTSHEET_OUTPUT = ["id", "file_name", "company_name", "key_customers", "main_products", "loan_request",
                     "loan_purpose", "summary", "result", "score", "classify_borrower"]
 
@@ -209,7 +158,7 @@ def incremental_model_factsheet(joined: DataFrame, existing_replies: DataFrame,
     """Refresh a model-written factsheet, calling the model only where it is missing or stale.
 
     Every matched application gets one row: applications whose newest existing
-    row is missing or names another document get four fresh replies; the others
+    row is missing, lacks a reply or names another document get four fresh replies; the others
     keep their newest existing row unchanged.  Model calls therefore follow the
     changes, not the size of the table.
     """
@@ -218,7 +167,8 @@ def incremental_model_factsheet(joined: DataFrame, existing_replies: DataFrame,
                                     "loan_request", "loan_purpose", "summary", "result", "score",
                                     "classify_borrower")).alias("r"))
                 .select("id", *[F.col(f"r.{c}").alias(c) for c in FACTSHEET_OUTPUT if c != "id"]))
-    current = joined.join(existing.select("id", F.col("file_name").alias("_previous")), "id", "left")
+    current = joined.join(existing.where("summary IS NOT NULL AND result IS NOT NULL")
+                          .select("id", F.col("file_name").alias("_previous")), "id", "left")
     stale = current.where(~F.col("_previous").eqNullSafe(F.col("file_name"))).drop("_previous")
     fresh = model_factsheet(stale, backend).withColumn("source", F.lit("model"))
     kept = (existing.join(current.where(F.col("_previous").eqNullSafe(F.col("file_name"))).select("id"), "id", "left_semi")

@@ -87,7 +87,7 @@ def accepted_applications(submissions: DataFrame, existing_applications: DataFra
         "industry", "incorporation_date", "business_address", "contact_info", "num_employees", "key_customers",
         "main_products", "loan_amount", "loan_purpose", form_payload().alias("raw_payload"),
         F.concat(F.lit(STAGE_PREFIX), F.col("file_name")).alias("financial_statement_path"),
-        "file_hash", F.lit(now).cast("timestamp_ntz").alias("created_at"),
+        "file_hash", F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("created_at"),
     )
     return rows, rejected
 

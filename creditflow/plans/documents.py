@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditflow.operators import documents as docs
 from creditflow.operators.extraction import extraction_batch, run_summary, utf8_extractor
@@ -88,22 +91,33 @@ def orphan_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.orphan_statement_files(tables.statement_files(spark, data_dir), tables.applications(spark, data_dir))
 
 
-def _extraction_run(spark: SparkSession, data_dir: str, retry_failed: bool) -> tuple[DataFrame, str]:
-    store = common.table_store(spark)
-    rows = extraction_batch(tables.statement_files(spark, data_dir), tables.ocr_ledger(spark, data_dir),
-                            utf8_extractor, run_time(), retry_failed=retry_failed)
-    written = store.append("ocr_ledger", rows, run_id())
-    return written, run_summary(written)
+def run_table(job: str, data_dir: str) -> str:
+    """Name of the table with all rows that a job has added for one source folder."""
+    return f"{job}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def _extraction_run(spark: SparkSession, data_dir: str, job: str, retry_failed: bool) -> DataFrame:
+    """Extract what neither the ledger nor an earlier run of this job has, and return all rows the job has added."""
+    store, name, seen = common.table_store(spark), run_table(job, data_dir), ("file_name", "processing_status")
+    files, ledger = tables.statement_files(spark, data_dir), tables.ocr_ledger(spark, data_dir).select(*seen)
+    added = lambda known: extraction_batch(files, known, utf8_extractor, run_time(), retry_failed=retry_failed)
+    schema = added(ledger).schema
+    ledger = ledger.unionByName(store.read_appended(name, schema).select(*seen))
+    written = store.append(name, added(ledger), run_id())
+    logging.getLogger(__name__).info(run_summary(written))
+    return store.read_appended(name, schema)
 
 
 def statement_extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One extraction run: extract every staged file not yet in the ledger and append its audit row."""
-    return _extraction_run(spark, data_dir, retry_failed=False)[0]
+    """Extract every staged file that has no ledger row yet; returns the audit rows of all runs so far."""
+    return _extraction_run(spark, data_dir, "statement_extraction", retry_failed=False)
 
 
 def extraction_retry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract again every staged file that never succeeded, appending a fresh audit row each."""
-    return _extraction_run(spark, data_dir, retry_failed=True)[0]
+    """Extract again every staged file that never succeeded; returns the newest retry row of each file."""
+    rows = _extraction_run(spark, data_dir, "extraction_retry", retry_failed=True)
+    newest = F.max(F.struct("processed_at", *[c for c in rows.columns if c != "processed_at"])).alias("row")
+    return rows.groupBy("file_name").agg(newest).select(*[F.col(f"row.{c}").alias(c) for c in rows.columns])
 
 
 def latest_statement_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

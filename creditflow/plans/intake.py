@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditflow.operators import intake as ik
 from creditflow.plans import common
-from creditflow.plans.documents import run_id, run_time
+from creditflow.plans.documents import run_id, run_table, run_time
 from creditflow.sources import tables
 from creditflow.sources.stage import land_documents
 
@@ -24,15 +24,21 @@ def application_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Steps, each a distributed write: rejected posts with their reason to the
     quarantine table; accepted bytes to ``<stage>/<file_name>`` (one writer per
-    name, overwriting); accepted rows appended to the application table as one
-    batch whose folder is named by the run, so a rerun of the same batch
-    replaces rather than duplicates it.
+    name, overwriting); accepted rows appended to the application table.  Posts
+    that an earlier run accepted are left out and ids go on after the highest
+    given so far, so running again adds only what is new.  Returns the accepted
+    rows of all runs over this source folder.
     """
     store = common.table_store(spark)
-    posts = tables.submissions(spark, data_dir)
-    rows, rejected = ik.accepted_applications(posts, tables.applications(spark, data_dir), run_time())
+    posts, applications = tables.submissions(spark, data_dir), tables.applications(spark, data_dir).select("id")
+    name = run_table("application_intake", data_dir)
+    schema = ik.accepted_applications(posts, applications, run_time())[0].schema
+    earlier = store.read_appended(name, schema)
+    posts = posts.join(earlier.select("post_id"), "post_id", "left_anti").select(*posts.columns)
+    rows, rejected = ik.accepted_applications(posts, applications.unionByName(earlier.select("id")), run_time())
     batch = run_id()
     store.append("intake_quarantine", rejected, batch)
     landed = land_documents(ik.documents_to_land(posts), common.stage_dir(spark))
     store.append("landed_documents", landed, batch)
-    return store.append("loan_applications", rows, batch)
+    store.append(name, rows, batch)
+    return store.read_appended(name, schema)

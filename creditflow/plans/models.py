@@ -1,7 +1,6 @@
 """Named model-backed queries: prompts, batch completion, the four factsheet replies and layout extraction.
 
-They run the model jobs with the offline client unless a backend factory is
-passed; in production pass a factory that opens a client to the model service.
+Every model job takes a backend factory that opens a client to the model service.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from creditflow.operators import inference as inf
 from creditflow.operators.documents import stage_listing
 from creditflow.operators.extraction import Extractor, document_extract, pdf_layout_extractor
 from creditflow.plans import common
+from creditflow.plans.documents import run_time
 from creditflow.sources import tables
 
 
@@ -23,43 +23,43 @@ def prompt_build(spark: SparkSession, data_dir: str, summary_instruction: str =
     return inf.prompt_build(common.matched(spark, data_dir), summary_instruction, analysis_instruction)
 
 
-def batch_complete(spark: SparkSession, data_dir: str, backend: inf.BackendFactory | None = None) -> DataFrame:
+def batch_complete(spark: SparkSession, data_dir: str, backend: inf.BackendFactory) -> DataFrame:
     """One reply per matched application's summary prompt, sent in parallel (each distinct prompt once)."""
     prompts = prompt_build(spark, data_dir)
     return inf.batch_complete(prompts.select("id", "summary_prompt"), "summary_prompt",
-                              backend or inf.offline_backend("summary"), "reply")
+                              backend, "reply")
 
 
-def document_summary_model(spark: SparkSession, data_dir: str, backend: inf.BackendFactory | None = None) -> DataFrame:
+def document_summary_model(spark: SparkSession, data_dir: str, backend: inf.BackendFactory) -> DataFrame:
     """The model's summary and eligibility conclusion for every matched statement."""
     joined = common.matched(spark, data_dir)
-    return inf.document_summary(joined, backend or inf.offline_backend("summary")).select("id", "file_name", "summary")
+    return inf.document_summary(joined, backend).select("id", "file_name", "summary")
 
 
-def credit_analysis_model(spark: SparkSession, data_dir: str, backend: inf.BackendFactory | None = None) -> DataFrame:
+def credit_analysis_model(spark: SparkSession, data_dir: str, backend: inf.BackendFactory) -> DataFrame:
     """The model's scored analysis of every matched statement."""
     joined = common.matched(spark, data_dir)
-    return inf.credit_analysis(joined, backend or inf.offline_backend("analysis")).select("id", "file_name", "result")
+    return inf.credit_analysis(joined, backend).select("id", "file_name", "result")
 
 
-def score_extract_model(spark: SparkSession, data_dir: str, backend: inf.BackendFactory | None = None) -> DataFrame:
+def score_extract_model(spark: SparkSession, data_dir: str, backend: inf.BackendFactory) -> DataFrame:
     """The model's reading of the credit score in each written analysis, and that reply parsed."""
     replies = tables.factsheet_replies(spark, data_dir).select("id", "refreshed_at", "result")
-    scored = inf.score_extract(replies, backend or inf.offline_backend("score"))
+    scored = inf.score_extract(replies, backend)
     return scored.select("id", "refreshed_at", F.col("score").alias("score_text"),
                          reply_score(F.col("score")).alias("score_value"))
 
 
-def borrower_classify_model(spark: SparkSession, data_dir: str, backend: inf.BackendFactory | None = None) -> DataFrame:
+def borrower_classify_model(spark: SparkSession, data_dir: str, backend: inf.BackendFactory) -> DataFrame:
     """The model's borrower label for each written score."""
     replies = tables.factsheet_replies(spark, data_dir).select("id", "refreshed_at", "score")
-    return inf.borrower_classify(replies, backend or inf.offline_backend("label")).select(
+    return inf.borrower_classify(replies, backend).select(
         "id", "refreshed_at", "score", "classify_borrower")
 
 
-def factsheet_refresh_model(spark: SparkSession, data_dir: str, backend: inf.BackendFactory | None = None) -> DataFrame:
+def factsheet_refresh_model(spark: SparkSession, data_dir: str, backend: inf.BackendFactory) -> DataFrame:
     """Write the factsheet with four model replies per matched application."""
-    rows = inf.model_factsheet(common.matched(spark, data_dir), backend or inf.offline_backends())
+    rows = inf.model_factsheet(common.matched(spark, data_dir), backend)
     return common.table_store(spark).replace("factsheet_model", rows)
 
 
@@ -73,8 +73,10 @@ def statement_layout_ocr(spark: SparkSession, data_dir: str, extractor: Extracto
 
 
 def factsheet_refresh_model_changed(spark: SparkSession, data_dir: str,
-                                    backend: inf.BackendFactory | None = None) -> DataFrame:
+                                    backend: inf.BackendFactory) -> DataFrame:
     """Write the model factsheet, calling the model only for applications whose factsheet is missing or stale."""
-    rows = inf.incremental_model_factsheet(common.matched(spark, data_dir), tables.factsheet_replies(spark, data_dir),
-                                           backend or inf.offline_backends())
-    return common.table_store(spark).replace("factsheet_model", rows)
+    store = common.table_store(spark)
+    name = "factsheet_model_changed"
+    written = (store.read(name) if store.current_path(name) else tables.factsheet_replies(spark, data_dir))
+    rows = inf.incremental_model_factsheet(common.matched(spark, data_dir), written, backend)
+    return store.replace(name, rows.withColumn("refreshed_at", F.lit(run_time().isoformat(sep=" ")).cast("timestamp_ntz")))

@@ -62,9 +62,12 @@ def land_documents(docs: DataFrame, stage_dir: str) -> DataFrame:
     Runs as ``mapInPandas`` so the bytes are written by the executors that hold
     them; nothing passes through the driver.  Returns one status row per file.
     Files with an empty body or a hidden name are reported as rejected, since a
-    stage reader would silently skip them.
+    stage reader would silently skip them; so are names with a ``..`` segment,
+    which would leave the stage.
     """
     root = stage_dir.rstrip("/")
+    if root.startswith("file:"):
+        root = "/" + root.removeprefix("file:").lstrip("/")
 
     def write(batches):
         import pyarrow.fs as pafs
@@ -74,7 +77,8 @@ def land_documents(docs: DataFrame, stage_dir: str) -> DataFrame:
             out = []
             for name, content in zip(pdf["file_name"], pdf["content"]):
                 target = f"{base}/{name}"
-                if content is None or len(content) == 0 or name.rsplit("/", 1)[-1][:1] in ("_", "."):
+                if (content is None or len(content) == 0 or name.rsplit("/", 1)[-1][:1] in ("_", ".")
+                        or ".." in name.split("/")):
                     out.append((name, target, 0, "rejected"))
                     continue
                 parent = target.rsplit("/", 1)[0]

@@ -298,3 +298,28 @@ def test_prompts_are_null_when_a_part_is_null(spark, data_root):
             assert r.analysis_prompt.endswith(f"{j.num_employees}{j.main_products}{j.loan_amount_numeric}{j.loan_purpose}")
         assert r.summary_prompt.endswith(j.extracted_layout)
 
+
+
+def test_runs_go_on_where_they_stopped(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    for job in (documents.statement_extraction_run, intake.application_intake):
+        first, second = job(spark, data_dir).collect(), job(spark, data_dir).collect()
+        assert sorted(first, key=repr) == sorted(second, key=repr)
+
+
+def test_long_chain_is_one_cluster(spark):
+    from creditflow.operators.clusters import connected_labels
+
+    links = spark.createDataFrame([(i, f"k{k}") for i in range(150) for k in (i, i + 1)], "id long, link string")
+    labels = connected_labels(links, links.select("id").distinct())
+    assert labels.select("label").distinct().collect() == [(0,)]
+
+
+def test_hostile_upload_names_stay_on_the_stage(spark, tmp_path):
+    from creditflow.sources.stage import land_documents
+
+    # File names made up for the test.
+    docs = spark.createDataFrame([("a/../../out.pdf", b"x"), ("good.pdf", b"x")], "file_name string, content binary")
+    landed = {r.file_name: r.status for r in land_documents(docs, f"file:{tmp_path}/stage").collect()}
+    assert landed == {"a/../../out.pdf": "rejected", "good.pdf": "landed"}
+    assert (tmp_path / "stage" / "good.pdf").exists() and not (tmp_path / "out.pdf").exists()

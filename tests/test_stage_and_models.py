@@ -94,13 +94,6 @@ def test_model_factsheet_chains_four_replies(spark, data_root):
             assert row.score is None and row.classify_borrower is None
 
 
-def test_offline_backend_reads_scores(spark):
-    client = inf.offline_backends()()
-    replies = client([inf.SCORE_INSTRUCTION + "Profitability: 6/50\\nCredit Score: 45.4\\nRisk Grade: D",
-                      inf.LABEL_INSTRUCTION + "45.4", inf.LABEL_INSTRUCTION + "72"])
-    assert replies == ["45.4", "Bad Borrower", "Good Borrower"]
-
-
 def test_identity_and_parsed_streams(spark, data_root):
     import pyarrow.parquet as pq
 

@@ -100,7 +100,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         if text is None:
             scores.append(min(-0.01, known))
         else:
-            scores.append(len(text.split()) * (-1.0 if out else max(0.1, known) if known >= 0 else known))
+            # Text that is left out anyway costs nothing, so an advert between two paragraphs does not part them.
+            scores.append(len(text.split()) * (0.0 if out else max(0.1, known) if known >= 0 else known))
     begin, end = best_stretch(scores)
     blocks, block = [], []
     for _, _, out, text in [*parts[begin:end], ("", False, False, None)]:

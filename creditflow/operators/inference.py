@@ -19,26 +19,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditflow.functions.scorecard import AREA_MAX, AREA_WEIGHT, GRADES, SCORECARD
 from creditflow.session import ensure_checkpoint_dir, ship_package
 
 Client = Callable[[list[str]], list["str | None"]]
 BackendFactory = Callable[[], Client]
 
-# Instructions sent ahead of the statement text; the analysis instruction restates the scorecard.
+# Instructions sent ahead of the statement text.
 SUMMARY_INSTRUCTION = (
     "Read the financial statement below.  In at most five sentences, report its main figures and trends, "
     "then state on its own line whether they support granting credit.\n"
 )
-ANALYSIS_INSTRUCTION = (
-    "Score this company's financial statement with the six-area weighted scorecard: profitability 25% "
-    "(net profit margin, return on assets), liquidity 20% (current ratio), solvency 20% (debt to equity, "
-    "debt to assets), cash flow 15% (operating cash flow ratio, positive operating cash flow, cash flow "
-    "adequacy), growth 10% (revenue scale, positive net income, operating income and gross profit) and "
-    "efficiency 10% (asset turnover, operating expense ratio).  Give the points per area, a line "
-    "'Credit Score: N' out of 100, the risk grade A (85-100), B (70-84), C (55-69), D (40-54) or F (0-39) "
-    "and its terms.  Amounts are in IDR.  Statement, employees, products, requested amount and purpose "
-    "follow:\n"
-)
+
+
+def scorecard_instruction() -> str:
+    """The analysis instruction, with every threshold, weight and term of the scorecard that the rules use."""
+    lines = ["Score this company's financial statement.  In each measure the first condition met gives its points."]
+    for area, measures in SCORECARD.items():
+        lines.append(f"{area.replace('_', ' ')}: weight {AREA_WEIGHT[area]}%, at most {AREA_MAX[area]} points")
+        for over, under, rungs in measures:
+            name = f"{over} / {under}" if under else over
+            steps = ", ".join(f"{'any value' if sign == 'any' else f'{sign} {threshold}'}: {points}" for sign, threshold, points in rungs)
+            lines.append(f"- {name.replace('_', ' ')}: {steps}")
+    lines.append("The credit score is the sum over areas of weight * points / most points.  Grades and terms:")
+    for grade, lowest, interest, value, months in GRADES:
+        terms = f"interest {interest}%, loan to value {value}%, {months} months" if interest else "no loan"
+        lines.append(f"- {grade} from {lowest}: {terms}")
+    lines.append("Give the points of each area with the reason, a line 'Credit Score: N', the grade and its terms.  Amounts are "
+                 "in IDR.  Statement, employees, products, requested amount and purpose follow:")
+    return "\n".join(lines) + "\n"
+
+
+ANALYSIS_INSTRUCTION = scorecard_instruction()
 SCORE_INSTRUCTION = "From this credit analysis, give only the numeric credit score:\n"
 LABEL_INSTRUCTION = (
     "Label this credit score 'Good Borrower' when it is 50 or more and 'Bad Borrower' below 50. "

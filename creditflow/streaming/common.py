@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from creditflow import __version__
 from creditflow.session import checkpoint_root, tables_root
 from creditflow.sources.stage import stage_rows
 from creditflow.sources.store import TableStore
@@ -50,15 +49,16 @@ def stage_stream(spark: SparkSession, stage_dir: str, stage_name: str | None = N
     return stage_rows(reader.load(stage_dir.rstrip("/")), stage_dir, stage_name)
 
 
-def job_locations(spark: SparkSession, job: str, source: str) -> tuple[str, TableStore]:
+def job_locations(spark: SparkSession, job: str, source: str, layout: int = 1) -> tuple[str, TableStore]:
     """(checkpoint folder, output table store) of a streaming job reading ``source``.
 
-    Both are derived from the job name, the package version and the source
+    Both are derived from the job name, the layout of its state and the source
     location, so running the same job over the same source again resumes from
-    its checkpoint, while a release that changes a job's state starts clean.
+    its checkpoint, in later releases too.  Raise a job's ``layout`` only when
+    its stored state changes shape.
     """
     tag = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
-    folder = f"streams/{job}-v{__version__}-{tag}"
+    folder = f"streams/{job}-layout{layout}-{tag}"
     checkpoint = f"{checkpoint_root(spark)}/{folder}"
     store = TableStore(spark, f"{tables_root(spark)}/{folder}")
     return checkpoint, store

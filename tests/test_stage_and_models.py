@@ -185,3 +185,15 @@ def test_incremental_model_refresh_calls_only_for_changed_rows(spark, data_root)
             assert row.source == "model" and row.summary.startswith("reply ")
         else:
             assert row.source == "existing"
+
+
+def test_analysis_instruction_states_the_whole_scorecard():
+    from creditflow.functions.scorecard import GRADES, SCORECARD
+    from creditflow.operators.inference import ANALYSIS_INSTRUCTION
+
+    for measures in SCORECARD.values():
+        for *_, rungs in measures:
+            for sign, threshold, points in rungs:
+                assert (f"any value: {points}" if sign == "any" else f"{sign} {threshold}: {points}") in ANALYSIS_INSTRUCTION
+    for grade, lowest, interest, value, months in GRADES[:-1]:
+        assert f"{grade} from {lowest}: interest {interest}%, loan to value {value}%, {months} months" in ANALYSIS_INSTRUCTION

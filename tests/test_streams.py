@@ -217,3 +217,12 @@ def test_extraction_and_intake_streams_with_snapshots(spark, data_root):
     expected = intake.application_intake(spark, f"{data_root}/{folder}").collect()
     assert sorted(r.post_id for r in added) == sorted(r.post_id for r in expected)
     assert len({r.id for r in added}) == len(added)
+
+
+def test_a_new_release_resumes_streams(spark, monkeypatch):
+    import creditflow
+    from creditflow.streaming.common import job_locations
+
+    before, _ = job_locations(spark, "intake_stream", "somewhere")
+    monkeypatch.setattr(creditflow, "__version__", "99.0")
+    assert job_locations(spark, "intake_stream", "somewhere/")[0] == before

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditflow.functions.scorecard import AREA_MAX, AREA_WEIGHT, AREAS
 from creditflow.functions.replies import label_for_score, normalized_label, reply_score, stated_score
 from creditflow.operators.factsheet import latest_reply_per_id
 
@@ -72,3 +75,52 @@ def rule_model_agreement_by_grade(replies: DataFrame, decisions: DataFrame, tole
         F.try_divide(F.count(F.when(F.col("agrees"), 1)), F.count(F.col("agrees"))).cast("double")
         .alias("label_agreement"),
     )
+
+
+def model_refresh_drift(replies: DataFrame) -> DataFrame:
+    """How score and label moved between each refresh of an application and the one before it."""
+    rows = _label_columns(replies.dropDuplicates(["id", "refreshed_at"])).select(
+        "id", "refreshed_at", "file_name", "score_value", "label")
+    before = F.lag(F.struct("refreshed_at", "file_name", "score_value", "label")).over(
+        Window.partitionBy("id").orderBy("refreshed_at"))
+    return rows.withColumn("before", before).where("before IS NOT NULL").select(
+        "id", "refreshed_at", F.col("before.refreshed_at").alias("previous_refreshed_at"),
+        (~F.col("file_name").eqNullSafe(F.col("before.file_name"))).alias("new_document"),
+        (F.col("score_value") - F.col("before.score_value")).alias("score_change"),
+        (F.col("label") != F.col("before.label")).alias("label_changed"))
+
+
+def least_squares(products: list[list[int]], targets: list[int]) -> list[Fraction] | None:
+    """Solve the normal equations exactly; None when they have no single solution."""
+    rows = [[Fraction(v) for v in [*line, target]] for line, target in zip(products, targets)]
+    for i in range(len(rows)):
+        pivot = next((r for r in range(i, len(rows)) if rows[r][i]), None)
+        if pivot is None:
+            return None
+        rows[i], rows[pivot] = rows[pivot], rows[i]
+        rows[i] = [v / rows[i][i] for v in rows[i]]
+        for r in range(len(rows)):
+            if r != i:
+                rows[r] = [a - rows[r][i] * b for a, b in zip(rows[r], rows[i])]
+    return [row[-1] for row in rows]
+
+
+def scorecard_weight_fit(replies: DataFrame, areas: DataFrame) -> DataFrame:
+    """The weight that model scores really give each scorecard area, beside the stated weight.
+
+    One aggregate over all newest replies sums the products of area points and
+    scores; only those few sums reach the driver, which solves for the weights.
+    """
+    latest = _label_columns(latest_reply_per_id(replies)).select("id", "score_value")
+    seen = latest.join(areas, "id").where(" AND ".join(f"{c} IS NOT NULL" for c in ("score_value", *AREAS)))
+    terms = [*[F.col(area).cast("bigint") for area in AREAS], F.lit(1).cast("bigint")]
+    hundredths = (F.col("score_value") * 100).cast("bigint")
+    sums = seen.agg(*[F.sum(a * b) for a in terms for b in [*terms, hundredths]], F.count(F.lit(1))).first()
+    size, count = len(terms), sums[-1]
+    lines = [[v or 0 for v in sums[i * (size + 1):(i + 1) * (size + 1)]] for i in range(size)]
+    fitted = least_squares([line[:-1] for line in lines], [line[-1] for line in lines])
+    names = [(area, AREA_WEIGHT[area], AREA_MAX[area]) for area in AREAS] + [("constant", 0, 1)]
+    rows = [(name, stated, float(fitted[i] * most / 100) if fitted else None, count)
+            for i, (name, stated, most) in enumerate(names)]
+    return replies.sparkSession.createDataFrame(
+        rows, "area STRING, stated_weight INT, fitted_weight DOUBLE, observations BIGINT")

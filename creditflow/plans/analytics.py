@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditflow.operators import analytics as an
+from creditflow.operators import portfolio
+from creditflow.operators.documents import parsed_documents
+from creditflow.operators.matching import application_key, join_by_key
 from creditflow.plans import common
+from creditflow.plans.scoring import latest_decisions
 from creditflow.sources import tables
 
 
@@ -57,3 +62,22 @@ def score_quantiles_by_industry(spark: SparkSession, data_dir: str) -> DataFrame
 def distinct_companies_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct applying companies per month."""
     return an.distinct_companies_monthly(tables.applications(spark, data_dir))
+
+
+def funding_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible companies from the best score down, with a running total showing how far a budget reaches."""
+    companies = latest_decisions(spark, data_dir, keep=("loan_amount_numeric",))
+    return portfolio.funding_queue(companies.withColumnRenamed("loan_amount_numeric", "requested"))
+
+
+def key_customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies and requested money that depend on each named key customer or supplier."""
+    return portfolio.key_customer_exposure(common.identity(spark, data_dir))
+
+
+def company_financial_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's revenue and net income per fiscal year and their change from the year before."""
+    figures = common.document_figures(parsed_documents(tables.ocr_ledger(spark, data_dir)),
+                                      fiscal_year=portfolio.fiscal_year(F.col("extracted_layout")))
+    apps = application_key(common.identity(spark, data_dir)).select("id", "company_name", "doc_key")
+    return portfolio.company_financial_trend(join_by_key(apps, figures))

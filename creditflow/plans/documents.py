@@ -96,10 +96,12 @@ def run_table(job: str, data_dir: str) -> str:
     return f"{job}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-def _extraction_run(spark: SparkSession, data_dir: str, job: str, retry_failed: bool) -> DataFrame:
+def extraction_run(spark: SparkSession, data_dir: str, job: str, retry_failed: bool = False,
+                   files: DataFrame | None = None) -> DataFrame:
     """Extract what neither the ledger nor an earlier run of this job has, and return all rows the job has added."""
     store, name, seen = common.table_store(spark), run_table(job, data_dir), ("file_name", "processing_status")
-    files, ledger = tables.statement_files(spark, data_dir), tables.ocr_ledger(spark, data_dir).select(*seen)
+    files = files or tables.statement_files(spark, data_dir)
+    ledger = tables.ocr_ledger(spark, data_dir).select(*seen)
     added = lambda known: extraction_batch(files, known, utf8_extractor, run_time(), retry_failed=retry_failed)
     schema = added(ledger).schema
     ledger = ledger.unionByName(store.read_appended(name, schema).select(*seen))
@@ -110,7 +112,7 @@ def _extraction_run(spark: SparkSession, data_dir: str, job: str, retry_failed:
 
 def statement_extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every staged file that has no ledger row yet; returns the audit rows of all runs so far."""
-    return _extraction_run(spark, data_dir, "statement_extraction", retry_failed=False)
+    return extraction_run(spark, data_dir, "statement_extraction", retry_failed=False)
 
 
 def extraction_retry_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,13 @@ def score_validation(spark: SparkSession, data_dir: str, tolerance: float = 10)
 def rule_model_agreement_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely model scores track rule scores, per rule grade."""
     return rp.rule_model_agreement_by_grade(tables.factsheet_replies(spark, data_dir), common.decisions(spark, data_dir))
+
+
+def model_refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far model score and label move between successive refreshes of the same application."""
+    return rp.model_refresh_drift(tables.factsheet_replies(spark, data_dir))
+
+
+def scorecard_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights that model scores really give the scorecard areas, beside the stated ones."""
+    return rp.scorecard_weight_fit(tables.factsheet_replies(spark, data_dir), common.areas(spark, data_dir))

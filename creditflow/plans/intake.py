@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditflow.functions.text import path_file_name
 from creditflow.operators import intake as ik
 from creditflow.plans import common
-from creditflow.plans.documents import run_id, run_table, run_time
+from creditflow.operators.documents import LEDGER_COLUMNS, PROCESSED, parsed_documents
+from creditflow.operators.identity import identity_transform
+from creditflow.operators.scoring import credit_decision
+from creditflow.plans.documents import extraction_run, run_id, run_table, run_time
 from creditflow.sources import tables
 from creditflow.sources.stage import land_documents
 
@@ -42,3 +47,27 @@ def application_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     store.append("landed_documents", landed, batch)
     store.append(name, rows, batch)
     return store.read_appended(name, schema)
+
+
+def posted_application_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take waiting posts through intake, extraction, matching and scoring; one row per accepted post.
+
+    An upload replaces a staged file of the same name.  Each step goes on from
+    what earlier runs added, so running again returns the same rows.
+    """
+    accepted = application_intake(spark, data_dir)
+    staged = tables.statement_files(spark, data_dir).select("name", "size", "last_modified", "content")
+    uploads = ik.documents_to_land(tables.submissions(spark, data_dir)).select(
+        F.concat(F.lit("loan_docs/"), "file_name").alias("name"), F.length("content").cast("bigint").alias("size"),
+        F.lit(f"{run_time():%a, %d %b %Y %H:%M:%S} GMT").alias("last_modified"), "content")
+    files = staged.join(uploads.select("name"), "name", "left_anti").unionByName(uploads)
+    extracted = extraction_run(spark, data_dir, "posted_extraction", files=files)
+    parsed = parsed_documents(tables.ocr_ledger(spark, data_dir)).unionByName(
+        extracted.where(F.col("processing_status") == PROCESSED).select(*LEDGER_COLUMNS))
+    decided = credit_decision(common.scored_applications(identity_transform(accepted), parsed), keep=())
+    rows = accepted.withColumn("file_name", path_file_name(F.col("financial_statement_path")))
+    return rows.select("post_id", "id", "company_name", "file_name").join(
+        decided.select(F.col("id").cast("bigint").alias("id"), F.lit(True).alias("matched"), "score", "grade",
+                       "interest_rate_pct", "loan_to_value_pct", "term_months", "classify_borrower"), "id", "left"
+    ).select("post_id", "id", "company_name", "file_name", F.coalesce("matched", F.lit(False)).alias("matched"), "score",
+             "grade", "interest_rate_pct", "loan_to_value_pct", "term_months", "classify_borrower")

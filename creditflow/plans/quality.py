@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.operators import quality as q
+from creditflow.operators import reuse
 from creditflow.operators.clusters import applicant_clusters as clusters_op
 from creditflow.operators.identity import loan_amount_rejects as rejects_op
 from creditflow.plans import common
@@ -76,3 +77,8 @@ def key_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     agree = (F.col("first_hex_file").eqNullSafe(F.col("suffix_file"))
              & F.col("suffix_file").eqNullSafe(F.col("content_file")))
     return out.select("id", "first_hex_file", "suffix_file", "content_file", agree.alias("agree"))
+
+
+def altered_statement_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged statements whose figures repeat those of another statement with different bytes."""
+    return reuse.altered_statement_reuse(tables.statement_files(spark, data_dir))

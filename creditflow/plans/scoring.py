@@ -42,16 +42,21 @@ def line_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_op(common.line_items(spark, data_dir))
 
 
-def company_credit_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's rule decision of its most recent matched application (greatest numeric id)."""
-    decided = common.decisions(spark, data_dir).where(F.col("company_name").isNotNull())
+def latest_decisions(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each company's decision of its matched application with the greatest numeric id, and ``keep`` columns of it."""
+    decided = common.decisions(spark, data_dir, keep=keep).where(F.col("company_name").isNotNull())
     latest = decided.groupBy("company_name").agg(
         F.max(F.struct(F.col("id").cast("bigint").alias("n"), "id", "score", "grade", "interest_rate_pct",
-                       "term_months", "classify_borrower")).alias("d"),
+                       "term_months", "classify_borrower", *keep)).alias("d"),
         F.count(F.lit(1)).alias("matched_applications"),
     )
     return latest.select("company_name", "d.id", "d.score", "d.grade", "d.interest_rate_pct", "d.term_months",
-                         "d.classify_borrower", "matched_applications")
+                         "d.classify_borrower", "matched_applications", *[f"d.{c}" for c in keep])
+
+
+def company_credit_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's rule decision of its most recent matched application."""
+    return latest_decisions(spark, data_dir)
 
 
 def statement_figure_checks(spark: SparkSession, data_dir: str) -> DataFrame:

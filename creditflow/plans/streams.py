@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditflow.operators.extraction import utf8_extractor
 from creditflow.plans import common
 from creditflow.sources import tables
-from creditflow.streaming import extraction, intake, matching, monitor
+from creditflow.streaming import extraction, intake, matching, monitor, retention
 from creditflow.streaming.common import drain, job_locations, table_stream
 
 DRAIN = {"availableNow": True}
@@ -59,3 +59,8 @@ def factsheet_incremental_stream(spark: SparkSession, data_dir: str) -> DataFram
     drain(matching.stream_matching(table_stream(spark, data_dir, "loan_applications"),
                                    table_stream(spark, data_dir, "ocr_ledger"), store, checkpoint, True, DRAIN))
     return matching.current_factsheet(store)
+
+
+def stream_folder_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folders of the streaming jobs' tables that can be removed without changing what readers see."""
+    return retention.removable_folders(tables.stream_folders(spark, data_dir))

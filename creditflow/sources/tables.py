@@ -83,12 +83,21 @@ SUBMISSIONS = T.StructType([
     T.StructField("submitted_at", T.TimestampNTZType()),
 ])
 
+STREAM_FOLDERS = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("store", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("finished", T.BooleanType()),
+])
+
 SCHEMAS = {
     "loan_applications": LOAN_APPLICATIONS,
     "statement_files": STATEMENT_FILES,
     "ocr_ledger": OCR_LEDGER,
     "factsheet_replies": FACTSHEET_REPLIES,
     "submissions": SUBMISSIONS,
+    "stream_folders": STREAM_FOLDERS,
 }
 
 
@@ -119,3 +128,7 @@ def factsheet_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "submissions")
+
+
+def stream_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stream_folders")

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ["loan_applications", "statement_files", "ocr_ledger", "factsheet_replies", "submissions"]
+RAW_TABLES = ["loan_applications", "statement_files", "ocr_ledger", "factsheet_replies", "submissions", "stream_folders"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -117,7 +117,7 @@ def statement_extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extraction_retry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract again every staged file that never succeeded; returns the newest retry row of each file."""
-    rows = _extraction_run(spark, data_dir, "extraction_retry", retry_failed=True)
+    rows = extraction_run(spark, data_dir, "extraction_retry", retry_failed=True)
     newest = F.max(F.struct("processed_at", *[c for c in rows.columns if c != "processed_at"])).alias("row")
     return rows.groupBy("file_name").agg(newest).select(*[F.col(f"row.{c}").alias(c) for c in rows.columns])
 

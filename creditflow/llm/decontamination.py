@@ -145,6 +145,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram: int
 
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
-    """``docs`` without the documents that share a window of words with an item."""
-    hit = contamination(docs, items, window, gram).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    """``docs`` without the rows that share a window of words with an item.
+
+    Rows go by a hash of id and text, so an id may be missing or repeated.
+    """
+    row_key = F.xxhash64("doc_id", "text")
+    hit = contamination(docs.select(row_key.alias("doc_id"), "text"), items, window, gram).where("n_hit > 0")
+    return docs.join(hit.select(F.col("doc_id").alias("hit_key")), row_key == F.col("hit_key"), "left_anti")

@@ -7,6 +7,8 @@ it is enough to find the windows that it named wrongly.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,11 +43,12 @@ def _without(text: bytes, start: np.ndarray, removed: np.ndarray) -> bytes:
 def cut_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """``docs`` with every column and row as it is, but ``text`` without repeated passages and ``n_chars`` to match.
 
-    Only documents that lose words are joined back, so the others keep their
-    text byte for byte.  ``doc_id`` must tell documents apart.
+    Only texts that lose words are joined back, so the others stay byte for
+    byte.  What a text loses depends on nothing else in its row, so rows find
+    their cleaned text by a digest of the old one and ids may be missing or repeated.
     """
-    cleaned = remove_repeated_passages(docs, window).where("n_removed > 0").select("doc_id", F.col("text").alias("cleaned"))
-    joined = docs.join(cleaned, "doc_id", "left")
+    cleaned = _cleaned(docs, window).where("n_removed > 0").select("digest", F.col("text").alias("cleaned")).dropDuplicates(["digest"])
+    joined = docs.join(cleaned, F.sha2(F.col("text").cast("binary"), 256) == F.col("digest"), "left")
     text = F.coalesce("cleaned", "text")
     changed = {"text": text, "n_chars": F.when(F.col("cleaned").isNotNull(), F.length("cleaned").cast("long")).otherwise(F.col("n_chars"))}
     return joined.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
@@ -61,6 +64,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     removed word goes with it.  A null text has no words and stays null; so
     does a null id, and repeated rows repeat each other's windows.
     """
+    return _cleaned(docs, window).drop("digest")
+
+
+def _cleaned(docs: DataFrame, window: int) -> DataFrame:
+    """The columns of ``remove_repeated_passages`` and, for texts that lose words, the SHA-256 digest of the old text."""
     ship_package(docs.sparkSession)
     layout = plan_layout(docs, keys_per_byte=0.2)
     texts = bucketed(docs, layout)
@@ -105,8 +113,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     known = answers.withColumn("word", F.lit(None).cast("int")).unionByName(once)
 
     def clean(rows: pa.Table, known: pa.Table) -> pa.Table:
-        names = ["doc_id", "n_words", "n_removed", "text"]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
+        names = ["doc_id", "n_words", "n_removed", "text", "digest"]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
         if not rows.num_rows:
             return pa.Table.from_arrays([pa.array([], k) for k in kinds], names)
         is_answer = known.column("answer").is_valid()
@@ -122,14 +130,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
             for a, b in zip(words.first.tolist(), words.first[1:].tolist()):
                 gone = removed[before + a:before + b]
                 n = int(gone.sum())
-                text = original[row]
+                text, digest = original[row], None
                 if n:
+                    digest = hashlib.sha256(raw[row]).hexdigest()
                     text = _without(raw[row], words.start[a:b] - offset, gone).decode("utf-8", "replace")
-                out.append((b - a, n, text))
+                out.append((b - a, n, text, digest))
                 offset += len(raw[row]) + 1
                 row += 1
             before += len(words.start)
         return pa.Table.from_arrays([ordered.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*out), kinds[1:]))], names)
 
     return texts.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(
-        clean, "doc_id long, n_words long, n_removed long, text string")
+        clean, "doc_id long, n_words long, n_removed long, text string, digest string")

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.operators.components import connected_components
@@ -40,16 +40,18 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * set_bits > len(starts), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, bits): the fingerprint of every document as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, row_key: Column | None = None) -> DataFrame:
+    """(doc_id, row_key, bits): the fingerprint of every document as a signed long, and ``row_key`` (text) if given."""
     ship_package(docs.sparkSession)
+    keys = [F.col("doc_id").cast("long")] + ([] if row_key is None else [row_key.alias("row_key")])
+    kinds = {"doc_id": "long"} | ({} if row_key is None else {"row_key": "string"}) | {"bits": "long"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bits.view(np.int64))], list(kinds))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, bits long")
+    return docs.select(*keys, "text").mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
 
 
 def _signed(mask: int) -> int:
@@ -128,7 +130,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2,
 
 
 def first_of_each(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` with only the document of least doc_id from each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words, distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with exactly one row from each group of near duplicates: one of the least doc_id.
+
+    Rows are told apart by their id and text, so an id may be missing or
+    repeated.  A row without an id stays only if no row of its group has one.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    row_key = F.sha2(F.concat(name, F.lit(":"), F.coalesce("text", F.lit(""))).cast("binary"), 256)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    distinct = fingerprints(docs, shingle_words, row_key).groupBy("bits").agg(F.min(rank).alias("least")).checkpoint()
+    found = connected_components(close_links(distinct.select("bits", F.col("bits").alias("first")), distance))
+    groups = distinct.join(found.withColumnRenamed("node", "bits"), "bits", "left")
+    kept = groups.groupBy(F.coalesce("component", "bits")).agg(F.min("least").alias("least")).select("least.row_key")
+    rows = docs.select("*", row_key.alias("row_key")).dropDuplicates(["row_key"])
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)

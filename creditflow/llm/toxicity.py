@@ -323,6 +323,15 @@ def score_documents(docs: DataFrame, network: Network) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more."""
-    rejected = score_documents(docs, train_on(docs, labels)).where(F.col("score") >= threshold).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    """``docs`` without the rows that score ``threshold`` or more, whatever their ids."""
+    ship_package(docs.sparkSession)
+    sent = docs.sparkSession.sparkContext.broadcast(train_on(docs, labels).weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Network()
+        model.weights = sent.value
+        for batch in batches:
+            for row, texts in text_groups(batch):
+                yield batch.slice(row, len(texts)).filter(pa.array(model.scores(texts) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)

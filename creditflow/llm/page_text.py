@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,53 +31,78 @@ VOID = {"area", "base", "col", "embed", "hr", "input", "link", "meta", "param",
 # Words in class, id and role names of parts that are not the page's own text.
 FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|menu|nav|navigation|newsletter|"
                        r"notice|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe)(?:$|[\s_-])", re.I)
+# Names such as no-sidebar or has-banner tell what an element holds, not what it is.
+HOLDS = re.compile(r"(?<!\S)(?:no|has|with|without)[_-]\S*", re.I)
+OWN_TEXT = {"html", "body", "main", "article"}
 WEIGHTS_KEPT = 5_000
 
 
+@dataclass(slots=True)
+class Block:
+    """A block element: its name, with its first class, and whether its kind or its names tell that it is no text of the page's own."""
+    name: str
+    label: str
+    marked: bool
+    left_out: bool
+    furniture: bool
+    outer: Block | None
+
+
 def page_parts(page: str) -> list[tuple[str, bool, bool, str]]:
     """(element, marked, left out, text) of every tag and text run of a page, in order.
 
     A tag has the text None.  ``element`` names the innermost block element,
     with its first class; ``marked`` tells if it stands inside an ``article``
     or ``main`` element, ``left out`` if it is part of a menu, notice or the like.
+    Class, id and role names never leave out the elements in OWN_TEXT or what
+    encloses them, nor all text of a page.
     """
     parts, at = [], 0
-    open_blocks: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    blocks = [Block("", "", False, False, False, None)]
+    open_blocks = blocks[:]
     while True:
         found = TAG.search(page, at)
         text = page[at:found.start() if found else len(page)]
         if text and not text.isspace():
-            _, label, marked, out = open_blocks[-1]
-            parts.append((label, marked, out, text))
+            parts.append((open_blocks[-1].label, open_blocks[-1], text))
         if not found:
-            return parts
+            break
         at, name = found.end(), (found[2] or "").lower()
         if not name:
             continue
         if name in NO_TEXT:
-            if not found[1]:
+            if not found[1] and not (name == "svg" and found[3].endswith("/")):
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             continue
         if name in INLINE or name in VOID:
             if name == "br":
-                parts.append((open_blocks[-1][1], open_blocks[-1][2], open_blocks[-1][3], " "))
+                parts.append((open_blocks[-1].label, open_blocks[-1], " "))
             continue
         if found[1]:
             for i in range(len(open_blocks) - 1, 0, -1):
-                if open_blocks[i][0] == name:
+                if open_blocks[i].name == name:
                     del open_blocks[i:]
                     break
-            parts.append(("/" + name, open_blocks[-1][2], open_blocks[-1][3], None))
+            parts.append(("/" + name, open_blocks[-1], None))
             continue
-        if name in ("p", "li") and open_blocks[-1][0] == name:
+        if name in ("p", "li") and open_blocks[-1].name == name:
             open_blocks.pop()
         names = " ".join(a or b or c for a, b, c in NAMED.findall(found[3])) if found[3] else ""
         label = f"{name}.{names.split()[0].lower()}" if names.strip() else name
-        _, _, marked, out = open_blocks[-1]
-        marked, out = marked or name in ("article", "main"), out or name in LEFT_OUT or bool(FURNITURE.search(names))
-        open_blocks.append((name, label, marked, out))
-        parts.append(("<" + label, marked, out, None))
+        outer = open_blocks[-1]
+        if name in OWN_TEXT:
+            for block in open_blocks:
+                block.furniture = False
+        furniture = name not in OWN_TEXT and bool(FURNITURE.search(HOLDS.sub("", names)))
+        open_blocks.append(Block(name, label, outer.marked or name in ("article", "main"), name in LEFT_OUT, furniture, outer))
+        blocks.append(open_blocks[-1])
+        parts.append(("<" + label, open_blocks[-1], None))
+    for block in blocks[1:]:  # outer blocks come first
+        block.left_out |= block.outer.left_out
+        block.furniture |= block.outer.furniture
+    by_name = any(text and not text.isspace() and not block.left_out and not block.furniture for _, block, text in parts)
+    return [(label, block.marked, block.left_out or by_name and block.furniture, text) for label, block, text in parts]
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:

@@ -57,6 +57,19 @@ def test_main_text_of_pages(spark):
     assert page_text.extract_main_text(table.limit(0)).count() == 0
 
 
+def test_class_names_and_empty_drawings_never_lose_the_text(spark):
+    body = PAGE.format(begin="<article>", end="</article>")
+    post = PAGE.format(begin="<div class='post'>", end="</div>")
+    pages = [body.replace("<body>", '<body class="no-sidebar">'), post.replace("<body>", '<body class="sidebar menu">'),
+             body.replace("<body>", '<body><div class="sidebar">').replace("</body>", "</div></body>"),
+             body.replace("<article>", '<article class="related" id="share">'), post.replace("<body>", '<body><div class="has-banner">'),
+             post.replace("<h1>", "<svg/><h1>"), body.replace("<h1>", '<svg class="i" /><h1>').replace("<footer>", "<svg><text>x</text></svg><footer>")]
+    pages = [body, *pages, '<div class="page sidebar-right"><p>one two three</p></div>']
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").selectExpr("page_id", "'u' url", "html")
+    got = {r["page_id"]: r["text"] for r in page_text.extract_main_text(table).collect()}
+    assert got == dict.fromkeys(range(8), WANT) | {8: "one two three"}
+
+
 def test_best_stretch_matches_brute_force():
     rng = random.Random(2)
     for _ in range(200):

@@ -9,7 +9,6 @@ then finds the stretch with the highest sum.
 from __future__ import annotations
 
 import html
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.session import ship_package
+from creditflow.session import ensure_checkpoint_dir, ship_package
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -34,7 +33,7 @@ FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|bread
 # Names such as no-sidebar or has-banner tell what an element holds, not what it is.
 HOLDS = re.compile(r"(?<!\S)(?:no|has|with|without)[_-]\S*", re.I)
 OWN_TEXT = {"html", "body", "main", "article"}
-WEIGHTS_KEPT = 5_000
+BUCKET_BYTES = 1 << 20  # html of the pages that look up their weights together
 
 
 @dataclass(slots=True)
@@ -140,48 +139,55 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     return "\n".join(blocks)
 
 
-def learn_weights(pages: DataFrame) -> dict[str, float]:
-    """Weight of each element name and tag: the log of how much likelier it stands inside marked text than outside.
+def learn_weights(pages: DataFrame) -> DataFrame:
+    """(bucket, name, weight) of every element name and tag that the pages (bucket, html) of a bucket hold.
 
-    Counts cover every page that marks its text.  The WEIGHTS_KEPT most common
-    names are kept; rarer ones fall back to the plain element name.
+    The weight is the log of how much likelier the name stands inside marked
+    text than outside.  Counts cover every page that marks its text; names that
+    no such page holds have no weight.
     """
     ship_package(pages.sparkSession)
+    ensure_checkpoint_dir(pages.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inside, outside = Counter(), Counter()
         for batch in batches:
-            for page in batch.column("html"):
+            inside, outside, keys = Counter(), Counter(), set()
+            for bucket, page in zip(batch.column("bucket").to_pylist(), batch.column("html")):
                 parts = page_parts(page.as_py() or "")
-                if any(marked for _, marked, _, _ in parts):
-                    for label, marked, _, text in parts:
-                        n = 1 if text is None else len(text.split())
-                        for name in {label, label.partition(".")[0]}:
-                            (inside if marked else outside)[name] += n
-        names = list(inside | outside)
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([inside[n] for n in names], pa.int64()),
-                                          pa.array([outside[n] for n in names], pa.int64())], ["name", "inside", "outside"])
-
-    counts = pages.select("html").mapInArrow(run, "name string, inside long, outside long").groupBy("name").agg(
-        F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-    common = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "name").limit(WEIGHTS_KEPT).collect()
-    return {r["name"]: max(-3.0, min(3.0, math.log((r["inside"] + 1) / (r["outside"] + 1)))) for r in common}
+                counted = any(marked for _, marked, _, _ in parts)
+                for label, marked, _, text in parts:
+                    n = 1 if text is None else len(text.split())
+                    for key in {(bucket, label), (bucket, label.partition(".")[0])}:
+                        keys.add(key)
+                        if counted:
+                            (inside if marked else outside)[key] += n
+            columns = [[b for b, _ in keys], [n for _, n in keys], [inside[k] for k in keys], [outside[k] for k in keys]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.string(), pa.int64(), pa.int64()))],
+                                             ["bucket", "name", "inside", "outside"])
+
+    sums = [F.sum("inside").alias("inside"), F.sum("outside").alias("outside")]
+    counts = pages.select("bucket", "html").mapInArrow(run, "bucket int, name string, inside long, outside long")
+    counts = counts.groupBy("bucket", "name").agg(*sums).checkpoint()
+    weight = F.greatest(F.lit(-3.0), F.least(F.lit(3.0), F.log((F.col("inside") + 1) / (F.col("outside") + 1))))
+    weights = counts.groupBy("name").agg(*sums).where("inside + outside > 0").select("name", weight.alias("weight"))
+    return counts.select("bucket", "name").join(weights, "name").select("bucket", "name", "weight")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every page, from its whole html.
 
     A null or empty html, or one without text, gives an empty text; repeated
-    rows and null ids are kept and other columns dropped.
+    rows and null ids are kept and other columns dropped.  Pages are dealt into
+    buckets, and each bucket gets the weights of its own names only.
     """
-    weights = learn_weights(pages)
+    size = pages.agg(F.sum(F.octet_length("html"))).head()[0] or 0
+    bucket = F.pmod(F.xxhash64("page_id", "url", "html"), F.lit(size // BUCKET_BYTES + 1)).cast("int")
+    dealt = pages.select(bucket.alias("bucket"), F.col("page_id").cast("long").alias("page_id"), "url", "html")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [main_text(page.as_py(), weights) for page in part.column("html")]
-                yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
-                                                 ["page_id", "url", "text"])
+    def run(rows: pa.Table, known: pa.Table) -> pa.Table:
+        weights = dict(zip(known.column("name").to_pylist(), known.column("weight").to_pylist()))
+        texts = pa.array([main_text(page.as_py(), weights) for page in rows.column("html")], pa.string())
+        return rows.select(["page_id", "url"]).append_column("text", texts)
 
-    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(run, "page_id long, url string, text string")
+    return dealt.groupBy("bucket").cogroup(learn_weights(dealt).groupBy("bucket")).applyInArrow(
+        run, "page_id long, url string, text string")

@@ -70,6 +70,15 @@ def test_class_names_and_empty_drawings_never_lose_the_text(spark):
     assert got == dict.fromkeys(range(8), WANT) | {8: "one two three"}
 
 
+def test_rare_names_keep_their_weight_among_many(spark):
+    box = lambda i: f'<div class="box{i}">{"some words around the text " * 5}</div>'
+    pages = ["".join(map(box, range(i, i + 100))) + "<article><p>short</p></article>" for i in range(0, 6000, 100)]
+    pages += ['<article><div class="story">a story of its own</div></article>', '<div class="story">text that stands directly in it</div>']
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").selectExpr("page_id", "'u' url", "html")
+    got = {r["page_id"]: r["text"] for r in page_text.extract_main_text(table).collect()}
+    assert got[len(pages) - 1] == "text that stands directly in it"
+
+
 def test_best_stretch_matches_brute_force():
     rng = random.Random(2)
     for _ in range(200):

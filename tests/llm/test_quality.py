@@ -123,3 +123,10 @@ def test_toxicity_on_held_out_documents(spark):
     held = [(r["score"] >= 0.7, bool(truth[r["doc_id"]])) for r in rows if r["held_out"] and r["doc_id"] in truth]
     assert sum(a == b for a, b in held) >= 0.95 * len(held)
     assert all(0 <= r["score"] <= 1 for r in rows)
+
+
+def test_training_sample_holds_two_thousand_toxic_and_three_thousand_others(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: labels)
+    labels = spark.range(10_000).selectExpr("id doc_id", "cast(id % 5 < 2 as int) toxic")
+    found = Counter(toxicity.train_on(spark.range(10_000).selectExpr("id doc_id", "'word' text"), labels))
+    assert found == {1: 2000, 0: 3000}

@@ -8,7 +8,6 @@ each file is wrapped in its own ``try`` so one bad file never fails the run.
 
 from __future__ import annotations
 
-import io
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -32,25 +31,16 @@ def utf8_extractor(content: bytes, mode: str = "layout") -> str:
         raise ValueError("corrupt document") from None
 
 
-def pdf_layout_extractor(content: bytes, mode: str = "layout") -> str | None:
-    """Text of a statement: the text layer of a real PDF when a PDF library is installed, else UTF-8 text.
+def pdf_layout_extractor(content: bytes, mode: str = "layout") -> str:
+    """Text of a statement that is UTF-8 text, also under a ``.pdf`` name.
 
-    PDF parsing is delegated to ``pypdf`` when it can be imported; a real PDF
-    without that library raises ``no PDF parser installed`` (a FAILED ledger
-    row, never a failed run).  Text statements under a ``.pdf`` name decode as
-    UTF-8, as with :func:`utf8_extractor`.
+    A real PDF raises ``no PDF parser installed`` (a FAILED ledger row, never a
+    failed run); pass an extractor of your own to read those.
     """
     data = bytes(content)
     if not data.startswith(b"%PDF"):
         return utf8_extractor(data, mode)
-    try:
-        import pypdf
-    except ImportError:
-        raise ValueError("no PDF parser installed") from None
-    reader = pypdf.PdfReader(io.BytesIO(data))
-    extract = (lambda page: page.extract_text(extraction_mode="layout")) if mode == "layout" else (
-        lambda page: page.extract_text())
-    return "\n".join(extract(page) or "" for page in reader.pages)
+    raise ValueError("no PDF parser installed")
 
 
 def document_extract(files: DataFrame, extractor: Extractor, mode: str = "layout",

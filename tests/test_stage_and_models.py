@@ -197,3 +197,17 @@ def test_analysis_instruction_states_the_whole_scorecard():
                 assert (f"any value: {points}" if sign == "any" else f"{sign} {threshold}: {points}") in ANALYSIS_INSTRUCTION
     for grade, lowest, interest, value, months in GRADES[:-1]:
         assert f"{grade} from {lowest}: interest {interest}%, loan to value {value}%, {months} months" in ANALYSIS_INSTRUCTION
+
+
+def test_real_pdfs_need_an_extractor_of_the_callers(monkeypatch):
+    import sys
+    import types
+
+    import pytest
+
+    from creditflow.operators.extraction import pdf_layout_extractor
+
+    page = types.SimpleNamespace(extract_text=lambda **_: "text")
+    monkeypatch.setitem(sys.modules, "pypdf", types.SimpleNamespace(PdfReader=lambda _: types.SimpleNamespace(pages=[page])))
+    with pytest.raises(ValueError, match="no PDF parser installed"):
+        pdf_layout_extractor(b"%PDF-1.7 made up for this test")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.llm import (
-    bpe, decontamination, line_cleaning, page_text, passages, simhash, site_quality, suffix_dedup, token_files, toxicity)
+    bpe, decontamination, exact_copies, line_cleaning, page_text, passages, ranked_search, simhash, site_quality,
+    suffix_dedup, token_files, toxicity)
 from creditflow.session import checkpoint_root
 
 
@@ -86,3 +87,16 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document from its text, its source and the source's documents in its language."""
     return site_quality.judge_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts, and how many there are."""
+    found = exact_copies.find_copies(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    path = f"{checkpoint_root(spark)}/lexical-index/{uuid.uuid4().hex}"
+    ranked_search.build_index(read(spark, data_dir, "documents"), path)
+    return ranked_search.search(spark, path, read(spark, data_dir, "benchmark"), k=20)

@@ -8,6 +8,7 @@ its states, and a document's score is that of its most toxic window.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,10 +21,11 @@ from creditflow.llm.decontamination import LETTERS
 from creditflow.llm.hashing import BASES, Words, byte_values, mix, powers, split_words, text_buffers, text_groups, word_bytes
 from creditflow.session import ship_package
 
-WINDOW, STRIDE = 32, 16
+WINDOW = 6  # words
 WORD_ROWS, GRAM_ROWS, VECTOR, STATES, ATTENTION = 1 << 13, 1 << 15, 12, 8, 8
 PREFIX = 10  # bytes of a word's longest beginning
 MAX_POSITIVE, MAX_NEGATIVE = 2_000, 3_000  # labelled documents that a model is trained on
+SLIDE = 2048  # windows that are scored together
 DECAY = 0.5  # how fast vectors of words and grams that stop mattering fall back to zero
 _IS_WORD = word_bytes(letters=LETTERS)
 
@@ -57,18 +59,17 @@ def word_features(words: Words) -> tuple[Features, np.ndarray]:
 
 
 def window_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers of every overlapping window (-1 beyond a short text's end), and each window's text."""
+    """Word numbers of the windows that start at every word (-1 beyond a short text's end), and each window's text."""
     sizes = np.diff(words.first)
-    counts = np.where(sizes > 0, np.maximum(0, -(-(sizes - WINDOW) // STRIDE)) + 1, 0)
+    counts = np.where(sizes > 0, np.maximum(0, sizes - WINDOW) + 1, 0)
     text = np.repeat(np.arange(len(sizes)), counts)
-    step = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    start = np.minimum(step * STRIDE, np.maximum(0, sizes[text] - WINDOW))
+    start = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     place = start[:, None] + np.arange(WINDOW)
     return np.where(place < sizes[text][:, None], place + words.first[text][:, None], -1), text
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
 def _sum_by(group: np.ndarray, values: np.ndarray, groups: int) -> np.ndarray:
@@ -134,6 +135,32 @@ class Network:
             keep.append((joined, seen, weight, pooled, both))
         return pooled @ w["out"] + w["shift"]
 
+    def slide(self, steps: np.ndarray) -> np.ndarray:
+        """Logits of the windows that start at each of some consecutive words, given the words' inputs."""
+        w, h, n = self.weights, STATES, len(steps) - WINDOW + 1
+        joined = np.empty((WINDOW, 2 * h, n), np.float32)
+        for way in (0, 1):
+            x = np.ascontiguousarray(steps[:, 3 * h * way:3 * h * (way + 1)].T)
+            x[:2 * h] *= 0.5
+            turn = np.ascontiguousarray((w["state"][way] * np.repeat(np.float32([0.5, 1]), [2 * h, h])).T)
+            state = np.zeros((h, n), np.float32)
+            for t in range(WINDOW):
+                at = WINDOW - 1 - t if way else t
+                own = turn @ state
+                gates, new = own[:2 * h], own[2 * h:]
+                gates += x[:2 * h, at:at + n]
+                np.tanh(gates, out=gates)
+                gates += 1
+                gates *= 0.5
+                new *= gates[:h]
+                new += x[2 * h:, at:at + n]
+                np.tanh(new, out=new)
+                state = np.subtract(state, new, out=joined[at, h * way:h * (way + 1)])
+                state *= gates[h:]
+                state += new
+        weight = np.exp(w["weigh"] @ np.tanh(w["look"].T @ joined))
+        return (weight * (w["out"] @ joined)).sum(axis=0) / weight.sum(axis=0) + w["shift"]
+
     def gradients(self, f: Features, windows: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss over ``windows``, whose words are numbers into ``f``."""
         w, h, keep = self.weights, STATES, []
@@ -178,11 +205,19 @@ class Network:
         if len(words.value):
             f, number = word_features(words)
             inputs = self.vectors(f) @ self.weights["input"] + self.weights["bias"]
-            windows, text = window_words(words)
-            for at in range(0, len(windows), 4096):
-                part = windows[at:at + 4096]
-                logits = self.forward(inputs, np.where(part >= 0, number[part], -1))
-                np.maximum.at(best, text[at:at + 4096], logits)
+            starts = words.runs(WINDOW)
+            for at in range(0, len(number) - WINDOW + 1, SLIDE):
+                logits = self.slide(inputs[number[at:at + SLIDE + WINDOW - 1]])
+                here = starts[np.searchsorted(starts, at):np.searchsorted(starts, at + SLIDE)]
+                if len(here):
+                    text, first = np.unique(words.text[here], return_index=True)
+                    best[text] = np.maximum(best[text], np.maximum.reduceat(logits[here - at], first))
+            size = np.diff(words.first)
+            short = np.flatnonzero((size > 0) & (size < WINDOW))
+            place = np.arange(WINDOW)
+            windows = np.where(place < size[short, None], words.first[short, None] + place, 0)
+            if len(short):
+                best[short] = self.forward(inputs, np.where(place < size[short, None], number[windows], -1))
         return np.where(np.isneginf(best), 0.0, _sigmoid(best))
 
 
@@ -288,19 +323,35 @@ def held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def train_on(docs: DataFrame, labels: DataFrame) -> Network:
-    """A network for the labelled documents that are not held out.
+def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, text, toxic) of the labelled documents that a network learns from, none of them held out.
 
-    It learns from at most MAX_POSITIVE toxic and MAX_NEGATIVE other
-    documents, the first in order of a hash of their id.
+    These are at most MAX_POSITIVE toxic and MAX_NEGATIVE other documents, the
+    first in order of a hash of their id.  An id that repeats gives one text.
     """
-    known = labels.where(F.col("toxic").isNotNull() & ~held_out("doc_id")).select("doc_id", "toxic")
-    rows = []
-    for value, most in ((1, MAX_POSITIVE), (0, MAX_NEGATIVE)):
-        chosen = known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        rows += docs.select("doc_id", "text").join(chosen, "doc_id").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows])
+    known = labels.where(F.col("toxic").isNotNull() & ~held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    some = lambda value, most: known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    chosen = some(1, MAX_POSITIVE).unionByName(some(0, MAX_NEGATIVE))
+    return docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.first("toxic").alias("toxic"))
+
+
+def _train_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = sorted((r["doc_id"], r["text"] or "", r["toxic"]) for batch in batches for r in batch.to_pylist())
+    file = io.BytesIO()
+    np.savez(file, **train([text for _, text, _ in rows], [toxic for _, _, toxic in rows]).weights)
+    yield pa.RecordBatch.from_arrays([pa.array([file.getvalue()])], ["weights"])
+
+
+def train_on(docs: DataFrame, labels: DataFrame) -> Network:
+    """A network for ``training_sample``, trained in one Spark task; only its weights reach the driver."""
+    ship_package(docs.sparkSession)
+    trained = training_sample(docs, labels).repartition(1).mapInArrow(_train_rows, "weights binary").first()
+    if trained is None:
+        return train([], [])
+    network = Network()
+    network.weights = dict(np.load(io.BytesIO(trained["weights"])))
+    return network
 
 
 def score_documents(docs: DataFrame, network: Network) -> DataFrame:

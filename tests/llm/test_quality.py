@@ -6,7 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from creditflow.llm import line_cleaning, page_text, site_quality, toxicity
+from creditflow.llm.decontamination import LETTERS
+from creditflow.llm.hashing import split_words, word_bytes
 from tests.llm.samples import documents, sentence, texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -125,8 +129,58 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
-def test_training_sample_holds_two_thousand_toxic_and_three_thousand_others(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda texts, labels: labels)
+def test_training_sample_holds_two_thousand_toxic_and_three_thousand_others(spark):
     labels = spark.range(10_000).selectExpr("id doc_id", "cast(id % 5 < 2 as int) toxic")
-    found = Counter(toxicity.train_on(spark.range(10_000).selectExpr("id doc_id", "'word' text"), labels))
+    docs = spark.range(10_000).selectExpr("id doc_id", "'word' text")
+    found = Counter(r["toxic"] for r in toxicity.training_sample(docs.unionByName(docs), labels).collect())
     assert found == {1: 2000, 0: 3000}
+
+
+def test_toxicity_of_empty_tables(spark):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    docs = documents(spark, [(1, "some words"), (2, None)])
+    assert toxicity.score_documents(docs.limit(0), toxicity.train_on(docs.limit(0), labels)).count() == 0
+    assert toxicity.without_toxic(docs, labels).count() == 2
+
+
+def toxicity_windows(texts: list[str]):
+    """Features, word numbers of all windows, and each window's text."""
+    words = split_words([t.encode() for t in texts], word_bytes(letters=LETTERS), lower=True)
+    features, number = toxicity.word_features(words)
+    places, text = toxicity.window_words(words)
+    return features, np.where(places >= 0, number[places], -1), text
+
+
+def test_scores_are_those_of_the_most_toxic_of_all_windows(monkeypatch):
+    rng = random.Random(1)
+    monkeypatch.setattr(toxicity, "SLIDE", 64)
+    texts = [sentence(rng, n, 50) for n in (1, 3, toxicity.WINDOW, toxicity.WINDOW + 1, 40, 500)] + ["", "..."]
+    network = toxicity.Network()
+    features, windows, text = toxicity_windows(texts)
+    assert Counter(text.tolist()) == {0: 1, 1: 1, 2: 1, 3: 2, 4: 41 - toxicity.WINDOW, 5: 501 - toxicity.WINDOW}
+    logits = network.forward(network.vectors(features) @ network.weights["input"] + network.weights["bias"], windows)
+    want = [1 / (1 + np.exp(-logits[text == i].max())) if i in text else 0 for i in range(len(texts))]
+    assert np.allclose(network.scores([t.encode() for t in texts]), want, atol=1e-5)
+
+
+def test_gradients_match_finite_differences():
+    rng = random.Random(3)
+    network = toxicity.Network()
+    network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
+    features, windows, _ = toxicity_windows([sentence(rng, n, 20) for n in (2, 9, 12)])
+    label = np.arange(len(windows)) % 2
+
+    def loss() -> float:
+        logit = network.forward(network.vectors(features) @ network.weights["input"] + network.weights["bias"], windows)
+        return float(np.mean(np.log1p(np.exp(-np.where(label == 1, logit, -logit)))))
+
+    for name, gradient in network.gradients(features, windows, label).items():
+        weights, flat = network.weights[name].reshape(-1), gradient.reshape(-1)
+        for at in np.argsort(-np.abs(flat))[:5]:
+            old = weights[at]
+            weights[at] = old + 1e-3
+            above = loss()
+            weights[at] = old - 1e-3
+            slope = (above - loss()) / 2e-3
+            weights[at] = old
+            assert abs(slope - flat[at]) < 1e-3 * max(0.05, abs(slope)), name

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.llm.columns import unused_name
 from creditflow.llm.hashing import mix, run_hashes, split_words, text_groups, word_bytes
 from creditflow.session import ensure_checkpoint_dir, ship_package
 
@@ -86,9 +87,12 @@ def _bit_filter(prints: DataFrame) -> np.ndarray:
 
 
 def document_hits(docs: DataFrame, field, short: list[int], window: int, gram: int) -> DataFrame:
-    """(doc_id, n_words, hits) per document; hits are fingerprints in the bit field with the windows around them."""
+    """(row_key, doc_id, n_words, hits) per row; hits are fingerprints in the bit field with the windows around them.
+
+    ``row_key`` is a hash of id and text.
+    """
     is_word = word_bytes(letters=LETTERS)
-    schema = "doc_id long, n_words long, hits array<struct<print:bigint,start:bigint,length:int,whole:bigint>>"
+    schema = "row_key long, doc_id long, n_words long, hits array<struct<print:bigint,start:bigint,length:int,whole:bigint>>"
     hit = pa.struct([("print", pa.int64()), ("start", pa.int64()), ("length", pa.int32()), ("whole", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,10 +112,11 @@ def document_hits(docs: DataFrame, field, short: list[int], window: int, gram: i
                             hits[doc].append({"print": value, "start": start - begin, "length": length,
                                               "whole": int(whole[start].view(np.int64))})
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(texts)), pa.array(np.diff(words.first)),
-                     pa.array(hits, pa.list_(hit))], ["doc_id", "n_words", "hits"])
+                    [batch.column("row_key").slice(row, len(texts)), batch.column("doc_id").slice(row, len(texts)),
+                     pa.array(np.diff(words.first)), pa.array(hits, pa.list_(hit))], ["row_key", "doc_id", "n_words", "hits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return keyed.mapInArrow(run, schema)
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -121,8 +126,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram: int
     ignoring the case of A-Z.  An item shorter than ``window`` words must
     occur as a whole; one without words, or a null text, matches nothing.
     Repeated items count once and an item without an id hits words but is not
-    listed.  ``doc_id`` must tell documents apart: rows that repeat one share
-    their hits.
+    listed.  Every row is judged by its own text, also if its id is missing or
+    repeated.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -132,14 +137,14 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram: int
     field = spark.sparkContext.broadcast(_bit_filter(wanted))
     found = document_hits(docs, field, sorted(short), window, gram).checkpoint()
 
-    near = found.where(F.size("hits") > 0).select("doc_id", F.inline("hits"))
+    near = found.where(F.size("hits") > 0).select("row_key", F.inline("hits"))
     shared = near.join(wanted, ["print", "length", "whole"])
-    spots = shared.select("doc_id", "start", "length").distinct()
-    covered = (spots.select("doc_id", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word"))
-               .distinct().groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_hit")))
-    named = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    hit = covered.join(named, "doc_id")
-    return found.select("doc_id", "n_words").join(hit, "doc_id", "left").select(
+    spots = shared.select("row_key", "start", "length").distinct()
+    covered = (spots.select("row_key", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word"))
+               .distinct().groupBy("row_key").agg(F.count(F.lit(1)).alias("n_hit")))
+    named = shared.groupBy("row_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    hit = covered.join(named, "row_key")
+    return found.select("row_key", "doc_id", "n_words").join(hit, "row_key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
@@ -151,4 +156,5 @@ def without_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10,
     """
     row_key = F.xxhash64("doc_id", "text")
     hit = contamination(docs.select(row_key.alias("doc_id"), "text"), items, window, gram).where("n_hit > 0")
-    return docs.join(hit.select(F.col("doc_id").alias("hit_key")), row_key == F.col("hit_key"), "left_anti")
+    name = unused_name(docs, "hit_key")
+    return docs.join(hit.select(F.col("doc_id").alias(name)), row_key == F.col(name), "left_anti")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.llm.columns import unused_name
 from creditflow.llm.hashing import BASES, SPACES, Words, cover, run_hashes, split_words, text_buffers, word_bytes
 from creditflow.llm.repeats import bucket_rows, bucketed, plan_layout, possibly_repeated, repeated_cells
 from creditflow.session import ship_package
@@ -47,10 +48,12 @@ def cut_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     byte.  What a text loses depends on nothing else in its row, so rows find
     their cleaned text by a digest of the old one and ids may be missing or repeated.
     """
-    cleaned = _cleaned(docs, window).where("n_removed > 0").select("digest", F.col("text").alias("cleaned")).dropDuplicates(["digest"])
-    joined = docs.join(cleaned, F.sha2(F.col("text").cast("binary"), 256) == F.col("digest"), "left")
-    text = F.coalesce("cleaned", "text")
-    changed = {"text": text, "n_chars": F.when(F.col("cleaned").isNotNull(), F.length("cleaned").cast("long")).otherwise(F.col("n_chars"))}
+    digest, short = unused_name(docs, "digest"), unused_name(docs, "shortened")
+    cleaned = _cleaned(docs, window).where("n_removed > 0").select(
+        F.col("digest").alias(digest), F.col("text").alias(short)).dropDuplicates([digest])
+    joined = docs.join(cleaned, F.sha2(F.col("text").cast("binary"), 256) == F.col(digest), "left")
+    changed = {"text": F.coalesce(short, "text"),
+               "n_chars": F.when(F.col(short).isNotNull(), F.length(short).cast("long")).otherwise(F.col("n_chars"))}
     return joined.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
 
 

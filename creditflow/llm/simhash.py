@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.llm.columns import unused_name
 from creditflow.operators.components import connected_components
 from creditflow.session import ensure_checkpoint_dir, ship_package
 
@@ -116,16 +117,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2,
     Equal fingerprints are reduced to one row before any pair is formed, so a
     group of copies of any size costs one candidate.  A null or empty text
     has fingerprint 0 and links like any other; a null doc_id takes part in
-    its group but never names it; repeated rows are kept.
+    its group but never names it, so ``component_id`` is null only if no row of
+    the group has an id; repeated rows are kept.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle_words).checkpoint()
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first")).checkpoint()
-    named = distinct.where(F.col("first").isNotNull())
-    found = connected_components(close_links(named, distance, blocks))
-    groups = distinct.join(found.withColumnRenamed("node", "first"), "first", "left").select(
-        "bits", F.coalesce("component", "first").alias("component_id")).checkpoint()
-    groups = groups.select((F.col("bits") + F.lit(0)).alias("bits"), "component_id")
+    found = connected_components(close_links(distinct.select("bits", F.col("bits").alias("first")), distance, blocks))
+    groups = distinct.join(found.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("component")).checkpoint()
+    least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    groups = groups.select((F.col("bits") + F.lit(0)).alias("bits"), "component").join(least, "component").drop("component")
     return prints.join(groups, "bits").select("doc_id", "bits", "component_id")
 
 
@@ -143,5 +145,6 @@ def first_of_each(docs: DataFrame, shingle_words: int = 3, distance: int = 2) ->
     found = connected_components(close_links(distinct.select("bits", F.col("bits").alias("first")), distance))
     groups = distinct.join(found.withColumnRenamed("node", "bits"), "bits", "left")
     kept = groups.groupBy(F.coalesce("component", "bits")).agg(F.min("least").alias("least")).select("least.row_key")
-    rows = docs.select("*", row_key.alias("row_key")).dropDuplicates(["row_key"])
-    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
+    own = unused_name(docs, "row_name")
+    rows = docs.withColumn(own, row_key).dropDuplicates([own])
+    return rows.join(kept.withColumnRenamed("row_key", own), own, "left_semi").select(*docs.columns)

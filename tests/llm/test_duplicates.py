@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -152,3 +153,30 @@ def test_empty_tables_and_repeated_rows(spark):
     cleaned = suffix_dedup.remove_earlier_strings(twice).collect()
     assert sorted((r["doc_id"] or 99, r["n_removed"]) for r in cleaned) == [(1, 0), (1, 0), (2, 0), (99, len(text.encode()))]
     assert hashlib.sha256(bytes(min(cleaned, key=lambda r: r["doc_id"] or 99)["kept"])).digest() == hashlib.sha256(text.encode()).digest()
+
+
+def test_rows_without_an_id_link_and_hit_by_their_own_text(spark):
+    rng = random.Random(12)
+    while True:  # two texts with close, different fingerprints
+        text = sentence(rng, 300)
+        near = text.rsplit(" ", 1)[0]
+        if 1 <= (simhash.fingerprint(text) ^ simhash.fingerprint(near)).bit_count() <= 2:
+            break
+    docs = documents(spark, [(None, near), (5, text), (None, "alone here"), (7, "x y z"), (7, "no item"), (None, "x y z"), (None, "z")])
+    groups = [(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(docs).collect()]
+    assert sorted(groups, key=str) == sorted([(None, 5), (5, 5), (7, 7), (7, 7), (None, 7), (None, None), (None, None)], key=str)
+    hits = decontamination.contamination(docs, spark.createDataFrame([("a", "x y z")], "item_id string, text string"))
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"]) for r in hits.where("n_words < 10").collect()) == [
+        (0, 1, 0), (0, 2, 0), (0, 3, 3), (7, 2, 0), (7, 3, 3)]
+
+
+def test_columns_may_have_any_name(spark):
+    text = sentence(random.Random(5), 50)
+    docs = documents(spark, [(1, text), (2, text + " tail"), (3, "x y z"), (4, "other")])
+    for name in ("digest", "cleaned", "shortened", "row_key", "row_name", "hit_key", "component", "first", "least", "bucket_", "n_removed"):
+        docs = docs.withColumn(name, docs["source"])
+    items = spark.createDataFrame([("a", "x y z")], "item_id string, text string")
+    for stage in (simhash.first_of_each, passages.cut_passages, lambda d: decontamination.without_benchmark_text(d, items)):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        assert {r["least"] for r in kept.collect()} <= {"src0", "src1", "src2"}

@@ -45,15 +45,15 @@ def rule_result() -> F.Column:
     ))
 
 
-def rule_factsheet(scored: DataFrame) -> DataFrame:
-    """Factsheet rows from matched applications that carry their areas and rule decision."""
+def rule_factsheet(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Factsheet rows from matched applications that carry their areas and rule decision, with the ``keep`` columns last."""
     return scored.select(
         "id", "file_name", "company_name", "key_customers", "main_products",
         F.col("loan_amount_numeric").alias("loan_request"), "loan_purpose",
         rule_summary().alias("summary"),
         rule_result().alias("result"),
         F.col("score").cast("decimal(5,2)").alias("score"),
-        "classify_borrower",
+        "classify_borrower", *keep,
     )
 
 

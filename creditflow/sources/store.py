@@ -16,7 +16,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 SUCCESS = "_SUCCESS"
 
@@ -71,61 +70,12 @@ class TableStore:
         return self.spark.read.parquet(current)
 
     # -- batch appends ------------------------------------------------------
-    def append(self, name: str, df: DataFrame, batch_id: str, partition_by: str | None = None) -> DataFrame:
-        """Write ``df`` as batch ``batch_id`` of ``name``; rewriting the same batch replaces it.
-
-        ``partition_by`` lays the batch out in one sub-folder per value of that
-        column, so readers filtering on it list and read only matching folders;
-        rows are first shuffled by that column so each folder gets about one
-        file rather than one per writing task.
-        """
+    def append(self, name: str, df: DataFrame, batch_id: str) -> DataFrame:
+        """Write ``df`` as batch ``batch_id`` of ``name``; rewriting the same batch replaces it."""
         target = f"{self.path(name)}/batch={batch_id}"
-        if partition_by:
-            df = df.repartition(partition_by)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(target)
+        df.write.mode("overwrite").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
-    def _glob(self, pattern: str) -> list[str]:
-        fs, jpattern = _fs(self.spark, pattern)
-        matches = fs.globStatus(jpattern)
-        return [m.getPath().toString() for m in matches] if matches else []
-
-    def read_partitions(self, name: str, schema, column: str, values: list) -> DataFrame:
-        """Rows of ``name`` (its latest snapshot and later batches) whose ``column`` partition is in ``values``.
-
-        Only the matching partition folders are resolved (globs) and read, so
-        the volume read follows the values asked for, not the table.  Every
-        batch folder present is committed or is the batch being written now,
-        since a replayed batch rewrites its own folder first.
-        """
-        full = T.StructType([*schema.fields, T.StructField(column, T.IntegerType())])
-        if not values:
-            return self.spark.createDataFrame([], full)
-        root = self.path(name)
-        wanted = "{" + ",".join(str(v) for v in values) + "}"
-        snap = self.snapshot(name)
-        after = snap[1] if snap else ""
-        batch_paths = [p for p in self._glob(f"{root}/batch=*/{column}={wanted}")
-                       if p.split("batch=", 1)[1].split("/", 1)[0] > after]
-        parts = []
-        if batch_paths:
-            with_batch = T.StructType([*full.fields, T.StructField("batch", T.StringType())])
-            parts.append(self.spark.read.schema(with_batch).option("basePath", root).parquet(*batch_paths)
-                         .select(*full.fieldNames()))
-        if snap:
-            snap_paths = self._glob(f"{snap[0]}/{column}={wanted}")
-            if snap_paths:
-                parts.append(self.spark.read.schema(full).option("basePath", snap[0]).parquet(*snap_paths))
-        if not parts:
-            return self.spark.createDataFrame([], full)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
     # -- snapshots ------------------------------------------------------------
     def snapshot(self, name: str) -> tuple[str, str] | None:
         """(path, last batch included) of the newest committed snapshot of ``name``, if any."""
@@ -135,31 +85,14 @@ class TableStore:
         latest = snaps[-1]
         return latest, latest.rsplit("snapshot=", 1)[1].split("-", 1)[0]
 
-    def compact(self, name: str, schema, upto_batch: str, partition_by: str | None = None,
-                partition_values: list | None = None, reduce=None) -> None:
+    def compact(self, name: str, schema, upto_batch: str) -> None:
         """Fold the latest snapshot and the batches after it into a new snapshot covering ``upto_batch``.
 
-        Readers then combine that snapshot with only the batches after it, so
-        what a reader or a micro-batch reads stops growing with the number of
-        batches.  ``reduce`` may shrink the rows (for example to the newest row
-        per id).  A partitioned table names its ``partition_values`` and is read
-        partition folder by partition folder.  Older snapshots and batch folders
-        are left in place.
+        Readers then combine that snapshot with only the batches after it.
+        Older snapshots and batch folders are left in place.
         """
-        if partition_by:
-            base = T.StructType([f for f in schema.fields if f.name != partition_by])
-            rows = self.read_partitions(name, base, partition_by, partition_values or [])
-        else:
-            rows = self.read_appended(name, schema)
-        if reduce is not None:
-            rows = reduce(rows)
-        target = f"{self.path(name)}/snapshot={upto_batch}-{uuid.uuid4().hex[:8]}"
-        if partition_by:
-            rows = rows.repartition(partition_by)
-        writer = rows.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(target)
+        self.read_appended(name, schema).write.mode("errorifexists").parquet(
+            f"{self.path(name)}/snapshot={upto_batch}-{uuid.uuid4().hex[:8]}")
 
     def paths_before(self, name: str, batch_id: str) -> list[str]:
         """The newest snapshot and committed batches of ``name``, leaving out batch ``batch_id`` itself.

@@ -49,16 +49,20 @@ def stage_stream(spark: SparkSession, stage_dir: str, stage_name: str | None = N
     return stage_rows(reader.load(stage_dir.rstrip("/")), stage_dir, stage_name)
 
 
-def job_locations(spark: SparkSession, job: str, source: str, layout: int = 1) -> tuple[str, TableStore]:
+# The layout of each job's stored state, where it is not the first one.
+LAYOUTS = {"joined_upsert_stream": 2, "factsheet_incremental_stream": 2, "statement_extraction_stream": 2}
+
+
+def job_locations(spark: SparkSession, job: str, source: str) -> tuple[str, TableStore]:
     """(checkpoint folder, output table store) of a streaming job reading ``source``.
 
     Both are derived from the job name, the layout of its state and the source
     location, so running the same job over the same source again resumes from
-    its checkpoint, in later releases too.  Raise a job's ``layout`` only when
-    its stored state changes shape.
+    its checkpoint, in later releases too.  Raise a job's number in ``LAYOUTS``
+    only when its stored state changes shape.
     """
     tag = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
-    folder = f"streams/{job}-layout{layout}-{tag}"
+    folder = f"streams/{job}-layout{LAYOUTS.get(job, 1)}-{tag}"
     checkpoint = f"{checkpoint_root(spark)}/{folder}"
     store = TableStore(spark, f"{tables_root(spark)}/{folder}")
     return checkpoint, store

@@ -109,11 +109,11 @@ def test_status_monitor_counts_late_rows(spark, data_root):
     assert counts.agg(F.sum("rows")).collect()[0][0] == len(ledger)
 
 
-@pytest.mark.parametrize("compact_every", [0, 2])
-def test_matching_stream_over_many_small_batches(spark, data_root, compact_every):
+@pytest.mark.parametrize("fan", [0, 2])
+def test_matching_stream_over_many_small_batches(spark, data_root, fan):
     from creditflow.sources.store import TableStore
     from creditflow.streaming.common import drain, table_stream
-    from creditflow.streaming.matching import current_factsheet, current_joined, stream_matching
+    from creditflow.streaming.matching import current_factsheet, current_joined, joined_log, stream_matching
 
     folder = "odd"
     apps = source(data_root, folder, "loan_applications")
@@ -130,12 +130,10 @@ def test_matching_stream_over_many_small_batches(spark, data_root, compact_every
     query = stream_matching(table_stream(spark, land, "loan_applications", max_files_per_trigger=1),
                             table_stream(spark, land, "ocr_ledger", max_files_per_trigger=1),
                             store, tempfile.mkdtemp(prefix="ckpt-"), score=True, trigger={"availableNow": True},
-                            compact_every=compact_every)
+                            fan=fan)
     drain(query)
-    if compact_every:
-        assert store.snapshot("joined") is not None and store.snapshot("identity") is not None
-    else:
-        assert len(store.batches("joined")) >= parts
+    runs = joined_log(store).runs()
+    assert len(runs) == 1 if fan else len(runs) >= parts
     assert rows(current_joined(store)) == rows(documents.application_statement_match(spark, f"{data_root}/{folder}"))
     assert rows(current_factsheet(store)) == rows(factsheets.factsheet_refresh_rules(spark, f"{data_root}/{folder}"))
 
@@ -190,7 +188,7 @@ def test_replayed_intake_batch_keeps_ids(spark, data_root):
 def test_extraction_and_intake_streams_with_snapshots(spark, data_root):
     from creditflow.sources.store import TableStore
     from creditflow.streaming.common import drain, table_stream
-    from creditflow.streaming.extraction import added_rows as extracted_rows, stream_extraction
+    from creditflow.streaming.extraction import added_log, added_rows as extracted_rows, stream_extraction
     from creditflow.streaming.intake import added_rows as intake_rows, stream_intake
     from creditflow.operators.extraction import utf8_extractor
 
@@ -203,8 +201,8 @@ def test_extraction_and_intake_streams_with_snapshots(spark, data_root):
     store = TableStore(spark, tempfile.mkdtemp(prefix="tables-"))
     drain(stream_extraction(table_stream(spark, land, "statement_files", max_files_per_trigger=1),
                             tables.ocr_ledger(spark, f"{data_root}/{folder}"), store, tempfile.mkdtemp(),
-                            utf8_extractor, {"availableNow": True}, compact_every=1))
-    assert store.snapshot("ledger_added") is not None
+                            utf8_extractor, {"availableNow": True}, fan=2))
+    assert len(added_log(store).runs()) == 1
     got = extracted_rows(store)
     batch = documents.statement_extraction_run(spark, f"{data_root}/{folder}")
     assert sorted(r.file_name for r in got.collect()) == sorted(r.file_name for r in batch.collect())

@@ -8,16 +8,24 @@ each file is wrapped in its own ``try`` so one bad file never fails the run.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditflow.functions.text import relative_name
 from creditflow.operators.documents import FAILED, PROCESSED, stage_listing
 from creditflow.session import ship_package
+from creditflow.sources.keyed_log import only_keys
+from creditflow.sources.tables import OCR_LEDGER
 
 Extractor = Callable[[bytes, str], "str | None"]
+ADDED_LEDGER = T.StructType([
+    T.StructField(f.name, T.TimestampNTZType() if f.name == "processed_at" else f.dataType)
+    for f in OCR_LEDGER.fields
+])
 
 
 def utf8_extractor(content: bytes, mode: str = "layout") -> str:
@@ -71,7 +79,7 @@ def document_extract(files: DataFrame, extractor: Extractor, mode: str = "layout
     return files.select(*carry, "content").mapInPandas(extract, schema)
 
 
-def ledger_rows(extracted: DataFrame, now) -> DataFrame:
+def ledger_rows(extracted: DataFrame, now: dt.datetime) -> DataFrame:
     """Audit rows for extracted files: status, text or error, size, times, text length and reference hash."""
     status = F.when(F.col("text").isNotNull(), F.lit(PROCESSED)).otherwise(F.lit(FAILED))
     layout = (F.when(F.col("text").isNotNull(), F.col("text"))
@@ -96,15 +104,30 @@ def unprocessed_files(listing: DataFrame, ledger: DataFrame, retry_failed: bool
     return listing.join(seen.select("file_name").distinct(), "file_name", "left_anti")
 
 
-def extraction_batch(files: DataFrame, ledger: DataFrame, extractor: Extractor, now, mode: str = "layout",
+def files_to_extract(files: DataFrame, ledger: DataFrame, retry_failed: bool = False) -> DataFrame:
+    """The rows of ``files`` (a stage listing with ``content``) that ``unprocessed_files`` names.
+
+    Names are compared first, without the bytes.  A few new names then become a
+    filter on the scan, so neither the bytes of known files nor those of new ones
+    are shuffled.
+    """
+    names = files.where(F.col("name").isNotNull()).select("name", relative_name(F.col("name")).alias("file_name"))
+    return only_keys(files, "name", unprocessed_files(names, ledger, retry_failed).select("name"))
+
+
+def extraction_batch(files: DataFrame, ledger: DataFrame, extractor: Extractor, now: dt.datetime, mode: str = "layout",
                      retry_failed: bool = False, stage_address: str = "@") -> DataFrame:
-    """The ledger rows one extraction run appends: list, skip seen names, extract, record."""
-    listing = stage_listing(files, stage_address)
-    todo = unprocessed_files(listing, ledger, retry_failed)
-    extracted = document_extract(todo, extractor, mode, carry=("file_name", "file_url", "size", "last_modified"))
+    """The ledger rows one extraction run appends: list, skip seen names, extract, record at time ``now``."""
+    listing = stage_listing(files_to_extract(files, ledger, retry_failed), stage_address)
+    extracted = document_extract(listing, extractor, mode, carry=("file_name", "file_url", "size", "last_modified"))
     return ledger_rows(extracted, now)
 
 
-def run_summary(rows: DataFrame) -> str:
-    """The run report: ``Processed N new file(s).``, failures included in N."""
-    return f"Processed {rows.count()} new file(s)."
+def run_report(rows: DataFrame) -> DataFrame:
+    """One row about a run that added ``rows`` to the ledger: its message, and how many files it read and failed to read.
+
+    Failures count as processed.
+    """
+    failed = F.count_if(F.col("processing_status") == FAILED)
+    return rows.agg(F.count(F.lit(1)).alias("new_files"), failed.alias("failed_files")).select(
+        F.format_string("Processed %d new file(s).", "new_files").alias("message"), "new_files", "failed_files")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.operators import documents as docs
-from creditflow.operators.extraction import extraction_batch, run_summary, utf8_extractor
+from creditflow.operators.extraction import ADDED_LEDGER, extraction_batch, run_report, utf8_extractor
 from creditflow.operators.identity import identity_transform
 from creditflow.plans import common
 from creditflow.sources import tables
@@ -100,14 +100,12 @@ def extraction_run(spark: SparkSession, data_dir: str, job: str, retry_failed: b
                    files: DataFrame | None = None) -> DataFrame:
     """Extract what neither the ledger nor an earlier run of this job has, and return all rows the job has added."""
     store, name, seen = common.table_store(spark), run_table(job, data_dir), ("file_name", "processing_status")
-    files = files or tables.statement_files(spark, data_dir)
-    ledger = tables.ocr_ledger(spark, data_dir).select(*seen)
-    added = lambda known: extraction_batch(files, known, utf8_extractor, run_time(), retry_failed=retry_failed)
-    schema = added(ledger).schema
-    ledger = ledger.unionByName(store.read_appended(name, schema).select(*seen))
-    written = store.append(name, added(ledger), run_id())
-    logging.getLogger(__name__).info(run_summary(written))
-    return store.read_appended(name, schema)
+    ledger = tables.ocr_ledger(spark, data_dir).select(*seen).unionByName(store.read_appended(name, ADDED_LEDGER).select(*seen))
+    rows = extraction_batch(files or tables.statement_files(spark, data_dir), ledger, utf8_extractor, run_time(),
+                            retry_failed=retry_failed)
+    written = store.append(name, rows, run_id())
+    logging.getLogger(__name__).info(run_report(written).first()["message"])
+    return store.read_appended(name, ADDED_LEDGER)
 
 
 def statement_extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +113,12 @@ def statement_extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction_run(spark, data_dir, "statement_extraction", retry_failed=False)
 
 
+def extraction_run_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every staged file that the ledger as given does not name, and report the run in one row."""
+    rows = extraction_batch(tables.statement_files(spark, data_dir), tables.ocr_ledger(spark, data_dir), utf8_extractor, run_time())
+    return run_report(common.table_store(spark).append(run_table("reported_extraction", data_dir), rows, run_id()))
+
+
 def extraction_retry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract again every staged file that never succeeded; returns the newest retry row of each file."""
     rows = extraction_run(spark, data_dir, "extraction_retry", retry_failed=True)

@@ -1,13 +1,15 @@
 """The document stage: listing and reading staged files, and landing uploaded bytes.
 
 A stage is a folder of statement files on any file system Spark and PyArrow
-can reach.  Reading uses Spark's ``binaryFile`` source; landing writes each
-file from the executors that hold its bytes, first under a temporary name and
-then renamed into place, so a reader never sees half a file.
+can reach.  Reading uses Spark's ``binaryFile`` source.  Landing takes two steps:
+the executors that hold the bytes write them into a hidden folder of the run, and
+only when every file is there are they renamed into place.  A lost or repeated
+task therefore never leaves half a file, nor a run that ends early half a set.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pandas as pd
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditflow.session import ship_package
+from creditflow.session import ensure_checkpoint_dir, ship_package
 
 LANDED = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -23,6 +25,7 @@ LANDED = T.StructType([
     T.StructField("bytes", T.LongType()),
     T.StructField("status", T.StringType()),
 ])
+PART = T.StructField("part", T.StringType())
 
 
 def read_stage(spark: SparkSession, stage_dir: str, stage_name: str | None = None) -> DataFrame:
@@ -59,36 +62,53 @@ def _quote(text: str) -> str:
 def land_documents(docs: DataFrame, stage_dir: str) -> DataFrame:
     """Write each ``(file_name, content)`` to ``stage_dir/file_name``, overwriting the same name.
 
-    Runs as ``mapInPandas`` so the bytes are written by the executors that hold
-    them; nothing passes through the driver.  Returns one status row per file.
-    Files with an empty body or a hidden name are reported as rejected, since a
-    stage reader would silently skip them; so are names with a ``..`` segment,
-    which would leave the stage.
+    The bytes are written by the executors that hold them; nothing passes
+    through the driver.  All files are in place when this returns its one status
+    row per file.  Files with an empty body or a hidden name are reported as
+    rejected, since a stage reader would silently skip them; so are missing names
+    and names with a ``..`` segment, which would leave the stage.  A path without
+    a scheme belongs to the cluster's default file system.
     """
-    root = stage_dir.rstrip("/")
-    if root.startswith("file:"):
-        root = "/" + root.removeprefix("file:").lstrip("/")
-
-    def write(batches):
+    spark = docs.sparkSession
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    path = spark._jvm.org.apache.hadoop.fs.Path(stage_dir.rstrip("/"))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    root = re.sub("^file:/+", "file:///", files.makeQualified(path).toString())
+    landing = f".landing-{uuid.uuid4().hex}"
+
+    def open_stage():
         import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        return pafs.FileSystem.from_uri(root)
+
+    def write(batches):
+        stage, base = open_stage()
+        stage.create_dir(f"{base}/{landing}", recursive=True)
         for pdf in batches:
             out = []
             for name, content in zip(pdf["file_name"], pdf["content"]):
-                target = f"{base}/{name}"
-                if (content is None or len(content) == 0 or name.rsplit("/", 1)[-1][:1] in ("_", ".")
+                if (not name or content is None or len(content) == 0 or name.rsplit("/", 1)[-1][:1] in ("_", ".")
                         or ".." in name.split("/")):
-                    out.append((name, target, 0, "rejected"))
+                    out.append((name, f"{base}/{name}", 0, "rejected", None))
                     continue
-                parent = target.rsplit("/", 1)[0]
-                fs.create_dir(parent, recursive=True)
-                temp = f"{parent}/.landing-{uuid.uuid4().hex}"
-                with fs.open_output_stream(temp) as stream:
+                part = uuid.uuid4().hex
+                with stage.open_output_stream(f"{base}/{landing}/{part}") as stream:
                     stream.write(bytes(content))
-                fs.move(temp, target)
-                out.append((name, target, len(content), "landed"))
-            yield pd.DataFrame(out, columns=["file_name", "path", "bytes", "status"])
+                out.append((name, f"{base}/{name}", len(content), "landed", part))
+            yield pd.DataFrame(out, columns=["file_name", "path", "bytes", "status", "part"])
 
-    ship_package(docs.sparkSession)
-    return docs.select("file_name", "content").mapInPandas(write, LANDED)
+    def publish(batches):
+        stage, base = open_stage()
+        for pdf in batches:
+            for target, part in zip(pdf["path"], pdf["part"]):
+                source = f"{base}/{landing}/{part}"
+                if part and stage.get_file_info(source).is_file:  # a repeated task has moved it already
+                    stage.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    stage.move(source, target)
+            yield pdf.drop(columns="part")
+
+    written = docs.select("file_name", "content").mapInPandas(write, T.StructType([*LANDED.fields, PART])).checkpoint()
+    landed = written.mapInPandas(publish, LANDED).checkpoint()
+    files.delete(spark._jvm.org.apache.hadoop.fs.Path(path, landing), True)  # what lost attempts of this run left
+    return landed

@@ -15,19 +15,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from creditflow.operators.documents import stage_listing
-from creditflow.operators.extraction import Extractor, document_extract, ledger_rows, unprocessed_files
+from creditflow.operators.extraction import ADDED_LEDGER, Extractor, document_extract, ledger_rows, unprocessed_files
 from creditflow.sources.keyed_log import KeyedLog, only_keys
 from creditflow.sources.store import TableStore
-from creditflow.sources.tables import OCR_LEDGER
 
-ADDED_LEDGER = T.StructType([
-    T.StructField(f.name, T.TimestampNTZType() if f.name == "processed_at" else f.dataType)
-    for f in OCR_LEDGER.fields
-])
 SINK = "ledger_added"
 
 

@@ -6,14 +6,19 @@ import datetime as dt
 import hashlib
 import json
 import math
+import os
 from collections import defaultdict
 from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from creditflow.operators.extraction import run_summary, utf8_extractor
-from creditflow.plans import analytics, documents, factsheets, intake, models, quality, scoring
+from creditflow.functions.text import relative_name
+from creditflow.operators.extraction import files_to_extract, run_report, utf8_extractor
+from creditflow.operators.quality import FORM_FIELDS
+from creditflow.plans import analytics, common, documents, factsheets, intake, models, quality, scoring
+from creditflow.sources import tables
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -52,7 +57,9 @@ def test_extraction_run_matches_brute_force(spark, data_root, folder):
     assert len(rows) == len(got) == len(want)
     assert got == want
     assert len({r.processed_at for r in rows}) <= 1
-    assert run_summary(spark.createDataFrame(rows)) == f"Processed {len(want)} new file(s)."
+    failed = sum(r.processing_status == "FAILED" for r in rows)
+    report = documents.extraction_run_message(spark, f"{data_root}/{folder}").collect()
+    assert [tuple(r) for r in report] == [(f"Processed {len(want)} new file(s).", len(want), failed)]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -81,8 +88,9 @@ def test_intake_appends_each_accepted_post_once(spark, data_root, folder):
         assert r.file_hash == digest
         assert r.financial_statement_path == f"@loan_docs/{post.company_name.replace(' ', '_')}_{digest[:8]}.pdf"
         payload = json.loads(r.raw_payload)
-        assert payload["company_name"] == post.company_name
-        assert payload["num_employees"] == post.num_employees
+        same = lambda value: None if pd.isna(value) else str(int(value) if isinstance(value, float) else value)
+        assert {k: same(v) for k, v in payload.items()} == {k: same(post[k]) for k in FORM_FIELDS}
+        assert len(payload) == 11 and isinstance(payload["num_employees"], int)
         assert r.business_name is None
 
 
@@ -305,6 +313,36 @@ def test_runs_go_on_where_they_stopped(spark, data_root):
     for job in (documents.statement_extraction_run, intake.application_intake):
         first, second = job(spark, data_dir).collect(), job(spark, data_dir).collect()
         assert sorted(first, key=repr) == sorted(second, key=repr)
+    quarantine = common.table_store(spark).path(documents.run_table("intake_quarantine", data_dir))
+    rejected = spark.read.parquet(f"{quarantine}/batch=*")
+    assert rejected.count() == rejected.select("post_id").distinct().count() > 0
+
+
+def test_a_run_without_new_files_reports_none(spark):
+    nothing = spark.createDataFrame([], "processing_status string")
+    assert [tuple(r) for r in run_report(nothing).collect()] == [("Processed 0 new file(s).", 0, 0)]
+
+
+def test_one_new_file_is_read_without_shuffling_bytes(spark, data_root):
+    files = tables.statement_files(spark, f"{data_root}/odd")
+    new = files.orderBy("name").first()["name"]
+    known = files.where(F.col("name") != new).select(relative_name(F.col("name")).alias("file_name"))
+    found = files_to_extract(files, known)
+    assert [r["name"] for r in found.collect()] == [new]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and f"EqualTo(name,{new})" in plan
+
+
+def test_current_factsheets_cover_stored_and_posted_applications(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    rows = intake.factsheet_refresh_current(spark, data_dir).collect()
+    assert len({(r.source, r.source_id) for r in rows}) == len(rows)
+    posted = {r.post_id: r for r in intake.posted_application_decisions(spark, data_dir).collect() if r.matched}
+    assert {r.source_id: (int(r.id), r.file_name) for r in rows if r.source == "post"}.keys() == posted.keys()
+    assert all(r.classify_borrower == posted[r.source_id].classify_borrower for r in rows if r.source == "post")
+    stored = {int(r.id) for r in factsheets.factsheet_refresh_rules(spark, data_dir).collect()}
+    assert stored <= {r.source_id for r in rows if r.source == "table"}
+    assert sorted(rows, key=repr) == sorted(intake.factsheet_refresh_current(spark, data_dir).collect(), key=repr)
 
 
 def test_long_chain_is_one_cluster(spark):
@@ -323,3 +361,14 @@ def test_hostile_upload_names_stay_on_the_stage(spark, tmp_path):
     landed = {r.file_name: r.status for r in land_documents(docs, f"file:{tmp_path}/stage").collect()}
     assert landed == {"a/../../out.pdf": "rejected", "good.pdf": "landed"}
     assert (tmp_path / "stage" / "good.pdf").exists() and not (tmp_path / "out.pdf").exists()
+
+
+def test_a_landing_that_fails_shows_no_file(spark, tmp_path):
+    from creditflow.sources.stage import land_documents
+
+    docs = spark.range(40).selectExpr("concat('f', id, '.pdf') file_name", "cast(if(id = 39, raise_error('lost'), 'x') as binary) content")
+    with pytest.raises(Exception, match="lost"):
+        land_documents(docs.repartition(4), str(tmp_path / "stage"))
+    assert not [f for _, _, found in os.walk(tmp_path / "stage") for f in found if f.startswith("f")]
+    assert land_documents(docs.where("file_name <> 'f39.pdf'"), str(tmp_path / "stage")).count() == 39
+    assert len(list((tmp_path / "stage").glob("f*.pdf"))) == 39

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import tempfile
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from creditflow.operators import inference as inf
 from creditflow.operators.documents import stage_listing
 from creditflow.operators.extraction import extraction_batch, utf8_extractor
+from creditflow.operators.factsheet import latest_reply_per_id
 from creditflow.plans import documents
 from creditflow.sources import tables
 from creditflow.sources.stage import land_documents, read_stage
@@ -44,7 +46,7 @@ def test_land_and_read_stage(spark):
     assert names == {"PT_A_11111111.pdf", "PT_B_22222222.pdf", "archive/2024/PT_D_55555555.pdf"}
     # extraction over the real stage: one failure, two successes, nothing skipped twice
     empty_ledger = spark.createDataFrame([], tables.OCR_LEDGER)
-    rows = {r.file_name: r for r in extraction_batch(listed, empty_ledger, utf8_extractor, "2025-01-01 00:00:00").collect()}
+    rows = {r.file_name: r for r in extraction_batch(listed, empty_ledger, utf8_extractor, dt.datetime(2025, 1, 1)).collect()}
     assert rows["PT_B_22222222.pdf"].processing_status == "FAILED"
     assert rows["PT_B_22222222.pdf"].extracted_layout == "Error: corrupt document"
     assert rows["PT_A_11111111.pdf"].processing_status == "PROCESSED"
@@ -179,6 +181,7 @@ def test_incremental_model_refresh_calls_only_for_changed_rows(spark, data_root)
     from creditflow.plans import factsheets
 
     stale = {r.id for r in factsheets.factsheet_rescore_candidates(spark, data_dir).collect()}
+    stale |= {r.id for r in latest_reply_per_id(replies).where("summary IS NULL OR result IS NULL").collect()}
     assert set(rows) == {r.id for r in joined.collect()}
     for i, row in rows.items():
         if i in stale:

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from creditflow.session import ensure_checkpoint_dir, ship_package
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.S)
+# A quote opens a value only after an equals sign; elsewhere in a tag it is a character like others.  What a page leaves
+# open ends with the page.  No part of the pattern is tried twice, so its time grows with the length of the page.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NO_TEXT = {"script", "style", "title", "template", "textarea", "noscript", "iframe", "svg"}
 LEFT_OUT = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog"}
@@ -45,6 +47,7 @@ class Block:
     left_out: bool
     furniture: bool
     outer: Block | None
+    holds_own_text: bool = False
 
 
 def page_parts(page: str) -> list[tuple[str, bool, bool, str]]:
@@ -58,7 +61,7 @@ def page_parts(page: str) -> list[tuple[str, bool, bool, str]]:
     """
     parts, at = [], 0
     blocks = [Block("", "", False, False, False, None)]
-    open_blocks = blocks[:]
+    open_blocks, open_names = blocks[:], Counter()
     while True:
         found = TAG.search(page, at)
         text = page[at:found.start() if found else len(page)]
@@ -79,22 +82,26 @@ def page_parts(page: str) -> list[tuple[str, bool, bool, str]]:
                 parts.append((open_blocks[-1].label, open_blocks[-1], " "))
             continue
         if found[1]:
-            for i in range(len(open_blocks) - 1, 0, -1):
-                if open_blocks[i].name == name:
-                    del open_blocks[i:]
+            while open_names[name]:
+                closed = open_blocks.pop().name
+                open_names[closed] -= 1
+                if closed == name:
                     break
             parts.append(("/" + name, open_blocks[-1], None))
             continue
         if name in ("p", "li") and open_blocks[-1].name == name:
-            open_blocks.pop()
+            open_names[open_blocks.pop().name] -= 1
         names = " ".join(a or b or c for a, b, c in NAMED.findall(found[3])) if found[3] else ""
         label = f"{name}.{names.split()[0].lower()}" if names.strip() else name
         outer = open_blocks[-1]
         if name in OWN_TEXT:
-            for block in open_blocks:
-                block.furniture = False
+            for block in reversed(open_blocks):
+                if block.holds_own_text:
+                    break
+                block.furniture, block.holds_own_text = False, True
         furniture = name not in OWN_TEXT and bool(FURNITURE.search(HOLDS.sub("", names)))
         open_blocks.append(Block(name, label, outer.marked or name in ("article", "main"), name in LEFT_OUT, furniture, outer))
+        open_names[name] += 1
         blocks.append(open_blocks[-1])
         parts.append(("<" + label, open_blocks[-1], None))
     for block in blocks[1:]:  # outer blocks come first

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -74,6 +75,22 @@ def test_class_names_and_empty_drawings_never_lose_the_text(spark):
     assert got == dict.fromkeys(range(8), WANT) | {8: "one two three"}
 
 
+def test_stray_quotes_in_tags_neither_lose_text_nor_show():
+    weights = {"p": 1.0, "article": 1.0}
+    for tag in ("<p data-x=it's>", '<p title="5" tall">', "<p title = 'a > b'>", '<p title="it\'s > that" =x>', "<p 'a'\"b\">", "<p a=b=\">\">"):
+        page = f"<article>{tag}One two three.</p><p>Don't lose \"this\".</p></article>"
+        assert page_text.main_text(page, weights) == "One two three.\nDon't lose \"this\".", tag
+
+
+def test_long_broken_pages_take_time_in_proportion():
+    pieces = [("<a ", ""), ("<a x='", ""), ("<! ", ""), ("<div>", "</none>"), ("<article></article>", ""), ("<p><div>", "</p>"), ("<", "")]
+    for first, second in pieces:
+        page = "<p>text</p>" + first * (500_000 // len(first)) + second * (500_000 // len(first))
+        begin = time.process_time()
+        page_text.page_parts(page)
+        assert time.process_time() - begin < 20, first  # a search that starts anew at every tag takes many minutes
+
+
 def test_rare_names_keep_their_weight_among_many(spark):
     box = lambda i: f'<div class="box{i}">{"some words around the text " * 5}</div>'
     pages = ["".join(map(box, range(i, i + 100))) + "<article><p>short</p></article>" for i in range(0, 6000, 100)]

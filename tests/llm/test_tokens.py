@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creditflow.llm import bpe, token_files
@@ -56,6 +58,42 @@ def test_token_files_give_every_document_back(spark, vocabulary, rows, library,
         start += len(ids)
 
 
+def test_spaces_and_special_tokens_anywhere(vocabulary, library):
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = token_files.LibraryEncoder(file.read())
+    parts = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\u00a0", "\u200b", "\u3000", "a", "Bc", "é", "漢字", "😀", "12", "'s",
+             "don't", "...", ",", "<|endoftext|>"]
+    choose = random.Random(5)
+    for _ in range(30):
+        made = [None, "", *("".join(choose.choices(parts, k=choose.randrange(12))) for _ in range(100))]
+        ids, lengths = encoder.encode(pa.array(made))
+        for text, end, n in zip(made, np.cumsum(lengths), lengths):
+            assert ids[end - n:end].tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_kept_pieces_are_bounded(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(token_files, "PIECES_KEPT", 4)
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = token_files.LibraryEncoder(file.read())
+    for text in ("one two three", "two three four", "five six seven eight nine", "one nine"):
+        assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_missing_and_repeated_ids(spark, vocabulary, library, tmp_path):
+    rows = [(None, "no id"), (None, None), (3, "same row"), (3, "same row"), (3, "another text"), (1, "")]
+    path = str(tmp_path / "tokens")
+    token_files.write_tokens(documents(spark, rows), vocabulary, path)
+    start = 0
+    found = token_files.read_documents(spark, path).orderBy("start").collect()
+    for (doc, text), got in zip(sorted(rows, key=lambda r: (r[0] or 0, r[1] or "")), found, strict=True):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        assert tuple(got) == (doc, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        start += len(ids)
+    encoded = bpe.encode_documents(documents(spark, rows), vocabulary).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in encoded) == sorted(
+        (doc or 0, len(library.encode(text or "", add_special_tokens=False).ids)) for doc, text in rows)
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(1).integers(0, 1 << 32, 1000).astype("<u4")
     for n in (0, 1, 7, 1000):

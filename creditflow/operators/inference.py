@@ -1,8 +1,8 @@
 """Language-model jobs: prompt building, distributed batch completion and the four factsheet replies.
 
-A *backend factory* is a zero-argument callable returning a client; a client
-takes a list of prompts and returns one reply (or ``None``) per prompt.  The
-factory runs once per task on the executors, so each partition opens one
+A *backend factory* is a callable returning a client; it takes the model's name,
+or nothing where the job names no model.  A client takes a list of prompts and
+returns one reply (or ``None``) per prompt.  The factory runs once per task on the executors, so each partition opens one
 connection and sends prompts in small batches; nothing passes through the
 driver.  Identical prompts are sent once: many applications share one
 statement, so the summary prompt of a resubmitted statement costs one call.
@@ -21,9 +21,10 @@ from pyspark.sql import types as T
 
 from creditflow.functions.scorecard import AREA_MAX, AREA_WEIGHT, GRADES, SCORECARD
 from creditflow.session import ensure_checkpoint_dir, ship_package
+from creditflow.sources.reply_journal import ReplyJournal
 
 Client = Callable[[list[str]], list["str | None"]]
-BackendFactory = Callable[[], Client]
+BackendFactory = Callable[..., Client]
 
 # Instructions sent ahead of the statement text.
 SUMMARY_INSTRUCTION = (
@@ -78,7 +79,8 @@ def prompt_build(joined: DataFrame, summary_instruction: str = SUMMARY_INSTRUCTI
 
 def batch_complete(df: DataFrame, prompt_col: str, backend: BackendFactory, reply_col: str = "reply",
                    batch_size: int = 16, retries: int = 2, backoff_seconds: float = 1.0,
-                   max_clients: int | None = None) -> DataFrame:
+                   max_clients: int | None = None, model: str | None = None,
+                   journal_dir: str | None = None) -> DataFrame:
     """Add ``reply_col``: one model reply per row (NULL for a NULL prompt).
 
     Distinct prompts are keyed by their SHA-256, completed once, and joined
@@ -88,7 +90,14 @@ def batch_complete(df: DataFrame, prompt_col: str, backend: BackendFactory, repl
     still fails, so does the job, and no partial result is written.
     ``max_clients`` spreads the distinct prompts over that many tasks, which
     bounds how many clients call the service at once.
+
+    With ``journal_dir``, a shared folder, replies are kept per ``model`` and
+    prompt as they arrive.  The prompts are then completed before this returns,
+    and only those without a kept reply are sent: after a failure, the next call
+    goes on where the last one stopped.  Use another folder to ask all again.
     """
+    if journal_dir and not model:
+        raise ValueError("kept replies belong to a model: name it")
     reply_schema = T.StructType([T.StructField("_prompt_key", T.StringType()),
                                  T.StructField(reply_col, T.StringType())])
 
@@ -101,13 +110,19 @@ def batch_complete(df: DataFrame, prompt_col: str, backend: BackendFactory, repl
                     raise
                 time.sleep(backoff_seconds * (2 ** attempt))
 
+    journal = ReplyJournal(df.sparkSession, journal_dir, model) if journal_dir else None
+    keep = journal.writer() if journal else lambda keys, replies: None
+
     def call(batches):
-        client = backend()
+        client = backend(model) if model else backend()
         for pdf in batches:
             prompts = pdf["_prompt"].tolist()
             replies: list = []
-            for start in range(0, len(prompts), batch_size):
-                replies.extend(complete(client, prompts[start:start + batch_size]))
+            try:
+                for start in range(0, len(prompts), batch_size):
+                    replies.extend(complete(client, prompts[start:start + batch_size]))
+            finally:
+                keep(pdf["_prompt_key"].tolist(), replies)
             yield pd.DataFrame({"_prompt_key": pdf["_prompt_key"], reply_col: replies})
 
     ship_package(df.sparkSession)
@@ -115,49 +130,55 @@ def batch_complete(df: DataFrame, prompt_col: str, backend: BackendFactory, repl
     prompts = (keyed.where(F.col("_prompt_key").isNotNull())
                .select("_prompt_key", F.col(prompt_col).alias("_prompt"))
                .dropDuplicates(["_prompt_key"]))
+    if journal:
+        prompts = prompts.join(journal.read().select(F.col("prompt_key").alias("_prompt_key")), "_prompt_key", "left_anti")
     if max_clients:
         prompts = prompts.repartition(max_clients, "_prompt_key")
     replies = prompts.mapInPandas(call, reply_schema)
+    if journal:
+        replies.write.format("noop").mode("overwrite").save()
+        replies = journal.read().toDF("_prompt_key", reply_col)
     return keyed.join(replies, "_prompt_key", "left").drop("_prompt_key")
 
 
-def document_summary(joined: DataFrame, backend: BackendFactory) -> DataFrame:
+def document_summary(joined: DataFrame, backend: BackendFactory, **call) -> DataFrame:
     """``summary``: a brief summary of each matched statement and an eligibility conclusion."""
-    return batch_complete(joined.withColumn("_p", summary_prompt()), "_p", backend, "summary").drop("_p")
+    return batch_complete(joined.withColumn("_p", summary_prompt()), "_p", backend, "summary", **call).drop("_p")
 
 
-def credit_analysis(joined: DataFrame, backend: BackendFactory) -> DataFrame:
+def credit_analysis(joined: DataFrame, backend: BackendFactory, **call) -> DataFrame:
     """``result``: the scored analysis from the statement, employees, products, amount and purpose."""
-    return batch_complete(joined.withColumn("_p", analysis_prompt()), "_p", backend, "result").drop("_p")
+    return batch_complete(joined.withColumn("_p", analysis_prompt()), "_p", backend, "result", **call).drop("_p")
 
 
-def score_extract(df: DataFrame, backend: BackendFactory) -> DataFrame:
+def score_extract(df: DataFrame, backend: BackendFactory, **call) -> DataFrame:
     """``score``: the model's own reading of the score in ``result`` (text)."""
     prompts = df.withColumn("_p", F.concat(F.lit(SCORE_INSTRUCTION), F.col("result")))
-    return batch_complete(prompts, "_p", backend, "score").drop("_p")
+    return batch_complete(prompts, "_p", backend, "score", **call).drop("_p")
 
 
-def borrower_classify(df: DataFrame, backend: BackendFactory) -> DataFrame:
+def borrower_classify(df: DataFrame, backend: BackendFactory, **call) -> DataFrame:
     """``classify_borrower``: the model's label for ``score`` (text)."""
     prompts = df.withColumn("_p", F.concat(F.lit(LABEL_INSTRUCTION), F.col("score").cast("string")))
-    return batch_complete(prompts, "_p", backend, "classify_borrower").drop("_p")
+    return batch_complete(prompts, "_p", backend, "classify_borrower", **call).drop("_p")
 
 
-def model_factsheet(joined: DataFrame, backend: BackendFactory) -> DataFrame:
+def model_factsheet(joined: DataFrame, backend: BackendFactory, **call) -> DataFrame:
     """Factsheet rows with four model replies per matched application (summary, analysis, score, label).
 
     The score and label prompts read earlier replies, so each step's output is
     checkpointed to the shared checkpoint folder before the next step uses it:
     a recomputed task can never pair a reply with a different earlier reply.
+    ``call`` holds further arguments of ``batch_complete``, such as the model's name.
     """
     ensure_checkpoint_dir(joined.sparkSession)
     carried = joined.select("id", "file_name", "company_name", "key_customers", "main_products",
                             F.col("loan_amount_numeric").alias("loan_request"), "loan_purpose",
                             "extracted_layout", "num_employees", "loan_amount_numeric")
-    with_summary = document_summary(carried, backend).checkpoint()
-    with_result = credit_analysis(with_summary, backend).checkpoint()
-    with_score = score_extract(with_result, backend).checkpoint()
-    labelled = borrower_classify(with_score, backend)
+    with_summary = document_summary(carried, backend, **call).checkpoint()
+    with_result = credit_analysis(with_summary, backend, **call).checkpoint()
+    with_score = score_extract(with_result, backend, **call).checkpoint()
+    labelled = borrower_classify(with_score, backend, **call)
     return labelled.select("id", "file_name", "company_name", "key_customers", "main_products", "loan_request",
                            "loan_purpose", "summary", "result", "score", "classify_borrower")
 
@@ -166,7 +187,8 @@ FACTSHEET_OUTPUT = ["id", "file_name", "company_name", "key_customers", "main_pr
                     "loan_purpose", "summary", "result", "score", "classify_borrower"]
 
 
-def incremental_model_factsheet(joined: DataFrame, existing_replies: DataFrame, backend: BackendFactory) -> DataFrame:
+def incremental_model_factsheet(joined: DataFrame, existing_replies: DataFrame, backend: BackendFactory,
+                                **call) -> DataFrame:
     """Refresh a model-written factsheet, calling the model only where it is missing or stale.
 
     Every matched application gets one row: applications whose newest existing
@@ -182,7 +204,7 @@ def incremental_model_factsheet(joined: DataFrame, existing_replies: DataFrame,
     current = joined.join(existing.where("summary IS NOT NULL AND result IS NOT NULL")
                           .select("id", F.col("file_name").alias("_previous")), "id", "left")
     stale = current.where(~F.col("_previous").eqNullSafe(F.col("file_name"))).drop("_previous")
-    fresh = model_factsheet(stale, backend).withColumn("source", F.lit("model"))
+    fresh = model_factsheet(stale, backend, **call).withColumn("source", F.lit("model"))
     kept = (existing.join(current.where(F.col("_previous").eqNullSafe(F.col("file_name"))).select("id"), "id", "left_semi")
             .withColumn("source", F.lit("existing")))
     return fresh.unionByName(kept)

@@ -72,29 +72,54 @@ def numbered(rows: DataFrame, base_id: F.Column, order_col: str = "post_id", buc
             .drop("_bucket", "_rn", "_offset"))
 
 
-def accepted_applications(submissions: DataFrame, existing_applications: DataFrame, now) -> tuple[DataFrame, DataFrame]:
-    """Split posts into (accepted application rows keyed by post_id, rejected posts with their reason).
+def checked_posts(submissions: DataFrame) -> DataFrame:
+    """Every distinct post with its fingerprint, staged file name and first rejection reason."""
+    return with_fingerprint(distinct_posts(submissions)).withColumn("reject_reason", reject_reason())
+
+
+def rejected_posts(checked: DataFrame) -> DataFrame:
+    """The rejected ones of ``checked_posts`` with their reason, without the upload."""
+    return checked.where(F.col("reject_reason").isNotNull()).drop("content")
 
-    New ids continue above the greatest existing application id; ``now`` is the
-    run time written to ``created_at``.
+
+def application_rows(checked: DataFrame, base: F.Column, now) -> DataFrame:
+    """Application rows of the accepted ones of ``checked_posts``, keyed by post_id, with ids above ``base``.
+
+    ``now`` is the run time written to ``created_at``.
     """
-    checked = with_fingerprint(distinct_posts(submissions)).withColumn("reject_reason", reject_reason())
-    rejected = checked.where(F.col("reject_reason").isNotNull()).drop("content")
-    accepted = checked.where(F.col("reject_reason").isNull())
-    base = F.coalesce(existing_applications.select(F.max("id")).scalar(), F.lit(0))
-    rows = numbered(accepted, base).select(
+    return numbered(checked.where(F.col("reject_reason").isNull()), base).select(
         "post_id", "id", "company_name", F.lit(None).cast("string").alias("business_name"), "business_type",
         "industry", "incorporation_date", "business_address", "contact_info", "num_employees", "key_customers",
         "main_products", "loan_amount", "loan_purpose", form_payload().alias("raw_payload"),
         F.concat(F.lit(STAGE_PREFIX), F.col("file_name")).alias("financial_statement_path"),
         "file_hash", F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("created_at"),
     )
-    return rows, rejected
 
 
-def documents_to_land(submissions: DataFrame) -> DataFrame:
-    """Accepted uploads, one per staged file name (the latest post wins when names repeat)."""
-    checked = with_fingerprint(distinct_posts(submissions)).withColumn("reject_reason", reject_reason())
+def accepted_applications(submissions: DataFrame, existing_applications: DataFrame, now) -> tuple[DataFrame, DataFrame]:
+    """Split posts into (accepted application rows keyed by post_id, rejected posts with their reason).
+
+    New ids continue above the greatest existing application id.
+    """
+    checked = checked_posts(submissions)
+    base = F.coalesce(existing_applications.select(F.max("id")).scalar(), F.lit(0))
+    return application_rows(checked, base, now), rejected_posts(checked)
+
+
+def uploads_to_land(checked: DataFrame) -> DataFrame:
+    """Uploads of the accepted ones of ``checked_posts``, one per staged file name (the latest post wins)."""
     accepted = checked.where(F.col("reject_reason").isNull())
     best = accepted.groupBy("file_name").agg(F.max(F.struct("post_id", "content")).alias("d"))
     return best.select("file_name", F.col("d.content").alias("content"))
+
+
+def documents_to_land(submissions: DataFrame) -> DataFrame:
+    """Accepted uploads, one per staged file name (the latest post wins when names repeat)."""
+    return uploads_to_land(checked_posts(submissions))
+
+
+def first_acceptances(rows: DataFrame) -> DataFrame:
+    """One row per post: runs at the same time may both accept it, and the row with the smallest id counts."""
+    rest = [c for c in rows.columns if c not in ("post_id", "id")]
+    first = rows.groupBy("post_id").agg(F.min_by(F.struct("id", *rest), "id").alias("row"))
+    return first.select("post_id", "row.*").select(*rows.columns)

@@ -12,8 +12,10 @@ from creditflow.operators.documents import LEDGER_COLUMNS, PROCESSED, parsed_doc
 from creditflow.operators.identity import identity_transform
 from creditflow.operators.scoring import credit_decision
 from creditflow.plans.documents import extraction_run, run_id, run_table, run_time
+from creditflow.session import ensure_checkpoint_dir
 from creditflow.sources import tables
 from creditflow.sources.stage import land_documents
+from creditflow.sources.store import reserve_ids
 
 
 def submission_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +33,11 @@ def application_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table; accepted bytes to ``<stage>/<file_name>`` (one writer per
     name, overwriting); accepted rows appended to the application table.  Posts
     that an earlier run accepted or rejected are left out and ids go on after the
-    highest given so far, so running again adds only what is new.  Returns the
-    accepted rows of all runs over this source folder.
+    highest given so far, so running again adds only what is new.  Each run
+    reserves its ids, so runs at the same time never give the same one; of a post
+    that both accept, the row with the smaller id counts.  Uploads are checked and
+    hashed once, and all steps read the stored result.  Returns the accepted rows
+    of all runs over this source folder.
     """
     store = common.table_store(spark)
     posts, applications = tables.submissions(spark, data_dir), tables.applications(spark, data_dir).select("id")
@@ -41,12 +46,16 @@ def application_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = store.read_appended(name, accepted_schema)
     known = earlier.select("post_id").unionByName(store.read_appended(quarantine, rejected_schema).select("post_id"))
     posts = posts.join(known, "post_id", "left_anti").select(*posts.columns)
-    rows, rejected = ik.accepted_applications(posts, applications.unionByName(earlier.select("id")), run_time())
+    ensure_checkpoint_dir(spark)
+    checked = ik.checked_posts(posts).checkpoint()
+    accepted = checked.where("reject_reason IS NULL").count()
+    highest = applications.unionByName(earlier.select("id")).agg(F.max("id")).head()[0] or 0
+    base = reserve_ids(spark, store.path(run_table("application_ids", data_dir)), accepted, highest) if accepted else highest
     batch = run_id()
-    store.append("landed_documents", land_documents(ik.documents_to_land(posts), common.stage_dir(spark)), batch)
-    store.append(name, rows, batch)
-    store.append(quarantine, rejected, batch)
-    return store.read_appended(name, accepted_schema)
+    store.append("landed_documents", land_documents(ik.uploads_to_land(checked), common.stage_dir(spark)), batch)
+    store.append(name, ik.application_rows(checked, F.lit(base), run_time()), batch)
+    store.append(quarantine, ik.rejected_posts(checked), batch)
+    return ik.first_acceptances(store.read_appended(name, accepted_schema))
 
 
 def extracted_with_posts(spark: SparkSession, data_dir: str, job: str) -> DataFrame:

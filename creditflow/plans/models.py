@@ -57,9 +57,18 @@ def borrower_classify_model(spark: SparkSession, data_dir: str, backend: inf.Bac
         "id", "refreshed_at", "score", "classify_borrower")
 
 
-def factsheet_refresh_model(spark: SparkSession, data_dir: str, backend: inf.BackendFactory) -> DataFrame:
-    """Write the factsheet with four model replies per matched application."""
-    rows = inf.model_factsheet(common.matched(spark, data_dir), backend)
+def kept_replies(spark: SparkSession, model: str | None) -> dict[str, str]:
+    """Arguments that make a job of a named model go on from the replies it already has."""
+    return {"model": model, "journal_dir": common.table_store(spark).path("model_replies")} if model else {}
+
+
+def factsheet_refresh_model(spark: SparkSession, data_dir: str, backend: inf.BackendFactory,
+                            model: str | None = None) -> DataFrame:
+    """Write the factsheet with four model replies per matched application.
+
+    With a ``model`` name, prompts that this model has answered before are not sent again.
+    """
+    rows = inf.model_factsheet(common.matched(spark, data_dir), backend, **kept_replies(spark, model))
     return common.table_store(spark).replace("factsheet_model", rows)
 
 
@@ -73,10 +82,14 @@ def statement_layout_ocr(spark: SparkSession, data_dir: str, extractor: Extracto
 
 
 def factsheet_refresh_model_changed(spark: SparkSession, data_dir: str,
-                                    backend: inf.BackendFactory) -> DataFrame:
-    """Write the model factsheet, calling the model only for applications whose factsheet is missing or stale."""
+                                    backend: inf.BackendFactory, model: str | None = None) -> DataFrame:
+    """Write the model factsheet, calling the model only for applications whose factsheet is missing or stale.
+
+    With a ``model`` name, prompts that this model has answered before are not sent again.
+    """
     store = common.table_store(spark)
     name = "factsheet_model_changed"
     written = (store.read(name) if store.current_path(name) else tables.factsheet_replies(spark, data_dir))
-    rows = inf.incremental_model_factsheet(common.matched(spark, data_dir), written, backend)
+    rows = inf.incremental_model_factsheet(common.matched(spark, data_dir), written, backend,
+                                            **kept_replies(spark, model))
     return store.replace(name, rows.withColumn("refreshed_at", F.lit(run_time().isoformat(sep=" ")).cast("timestamp_ntz")))

@@ -9,7 +9,6 @@ task therefore never leaves half a file, nor a run that ends early half a set.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 import pandas as pd
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditflow.session import ensure_checkpoint_dir, ship_package
+from creditflow.sources.store import arrow_uri
 
 LANDED = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -72,9 +72,7 @@ def land_documents(docs: DataFrame, stage_dir: str) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
-    path = spark._jvm.org.apache.hadoop.fs.Path(stage_dir.rstrip("/"))
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    root = re.sub("^file:/+", "file:///", files.makeQualified(path).toString())
+    root = arrow_uri(spark, stage_dir)
     landing = f".landing-{uuid.uuid4().hex}"
 
     def open_stage():
@@ -110,5 +108,6 @@ def land_documents(docs: DataFrame, stage_dir: str) -> DataFrame:
 
     written = docs.select("file_name", "content").mapInPandas(write, T.StructType([*LANDED.fields, PART])).checkpoint()
     landed = written.mapInPandas(publish, LANDED).checkpoint()
-    files.delete(spark._jvm.org.apache.hadoop.fs.Path(path, landing), True)  # what lost attempts of this run left
+    left = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{landing}")  # what lost attempts of this run left
+    left.getFileSystem(spark._jsc.hadoopConfiguration()).delete(left, True)
     return landed

@@ -12,6 +12,8 @@ code only removes what it wrote in the same run.
 
 from __future__ import annotations
 
+import os
+import re
 import time
 import uuid
 
@@ -26,6 +28,60 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as PyArrow opens it in tasks; without a scheme it belongs to the cluster's default file system."""
+    fs, jpath = _fs(spark, path.rstrip("/"))
+    return re.sub("^file:/+", "file:///", fs.makeQualified(jpath).toString())
+
+
+def file_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def publish_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file whole unless ``path`` exists; of several runs that try at once, only one gets True.
+
+    Relies on a file system that refuses to rename onto an existing file, as
+    HDFS does; on a local disk a hard link does the same.
+    """
+    fs, target = _fs(spark, path)
+    draft = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    stream.write(text.encode())
+    stream.close()
+    if fs.getUri().getScheme() != "file":
+        won = fs.rename(draft, target)
+    else:
+        try:
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+            won = True
+        except FileExistsError:
+            won = False
+    fs.delete(draft, False)
+    return won
+
+
+def reserve_ids(spark: SparkSession, folder: str, count: int, above: int) -> int:
+    """Reserve ``count`` ids for the caller alone; they follow the returned id, which is at least ``above``.
+
+    ``folder`` holds one numbered file per reservation with the last id it took.
+    Runs at the same time try for the same number; who loses looks again.
+    """
+    fs, jpath = _fs(spark, folder)
+    fs.mkdirs(jpath)
+    while True:
+        taken = sorted(name for name in (s.getPath().getName() for s in fs.listStatus(jpath)) if name.isdigit())
+        last = 0
+        if taken:
+            stream = fs.open(spark._jvm.org.apache.hadoop.fs.Path(jpath, taken[-1]))
+            last = int(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            stream.close()
+        start = max(last, above)
+        if publish_once(spark, f"{folder}/{len(taken) + 1:012d}", str(start + count)):
+            return start
+
+
 def committed_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Sub-folders of ``path`` whose names start with ``prefix`` and hold a ``_SUCCESS`` marker."""
     fs, jpath = _fs(spark, path)

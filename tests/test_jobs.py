@@ -8,6 +8,7 @@ import json
 import math
 import os
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pandas as pd
@@ -18,7 +19,9 @@ from creditflow.functions.text import relative_name
 from creditflow.operators.extraction import files_to_extract, run_report, utf8_extractor
 from creditflow.operators.quality import FORM_FIELDS
 from creditflow.plans import analytics, common, documents, factsheets, intake, models, quality, scoring
+from creditflow.session import TABLES_DIR_KEY
 from creditflow.sources import tables
+from creditflow.sources.store import reserve_ids
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -94,6 +97,29 @@ def test_intake_appends_each_accepted_post_once(spark, data_root, folder):
         assert r.business_name is None
 
 
+def test_overlapping_reservations_share_no_id(spark, tmp_path):
+    folder = str(tmp_path / "ids")
+    with ThreadPoolExecutor(8) as pool:
+        starts = list(pool.map(lambda n: (reserve_ids(spark, folder, n, 100), n), range(1, 25)))
+    ids = [i for start, n in starts for i in range(start + 1, start + n + 1)]
+    assert sorted(ids) == list(range(101, 101 + sum(range(1, 25))))
+    assert reserve_ids(spark, folder, 1, 10_000) == 10_000
+
+
+def test_overlapping_intake_runs_give_distinct_ids(spark, data_root, tmp_path):
+    def run(_):
+        session = spark.newSession()
+        session.conf.set(TABLES_DIR_KEY, str(tmp_path))
+        return intake.application_intake(session, f"{data_root}/odd").collect()
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(run, range(2)))
+    written = spark.read.parquet(*map(str, tmp_path.glob("application_intake-*/batch=*"))).select("id", "post_id").collect()
+    assert len({r.id for r in written}) == len(written)
+    rows = run(None)
+    assert {r.post_id for r in rows} == {r.post_id for r in written} and len({r.post_id for r in rows}) == len(rows)
+
+
 def expected_reason(post) -> str | None:
     if post.business_type not in ("CV", "PT"):
         return "business_type"

@@ -7,6 +7,7 @@ import hashlib
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditflow.operators import inference as inf
@@ -173,6 +174,36 @@ def test_batch_complete_retries_a_failed_chunk(spark):
     assert got == {"1": "A", "2": "B", "3": None}
 
 
+def test_a_failed_job_asks_only_the_missing_prompts_again(spark, tmp_path):
+    calls, broken = tmp_path / "calls", tmp_path / "broken"
+    calls.mkdir()
+    broken.touch()
+
+    def named_backend(model):
+        """A made-up client for the test: notes every prompt it answers, and fails after four while the service is broken."""
+        def client(prompts):
+            for prompt in prompts:
+                if broken.exists() and len(list(calls.iterdir())) == 4:
+                    raise ConnectionError("service is down")
+                with open(calls / prompt, "a") as file:
+                    file.write("x")
+            return [f"{model} {prompt}" for prompt in prompts]
+        return client
+
+    df = spark.createDataFrame([(i, f"p{i % 10}") for i in range(20)] + [(20, None)], "id int, p string")
+    ask = dict(batch_size=1, retries=0, max_clients=1, journal_dir=str(tmp_path / "replies"))
+    with pytest.raises(Exception, match="service is down"):
+        inf.batch_complete(df, "p", named_backend, model="m/1", **ask)
+    assert len(list(calls.iterdir())) == 4
+    broken.unlink()
+    for _ in range(2):
+        got = {r.id: r.reply for r in inf.batch_complete(df, "p", named_backend, model="m/1", **ask).collect()}
+        assert got == {**{i: f"m/1 p{i % 10}" for i in range(20)}, 20: None}
+    assert all((calls / f"p{i}").read_text() == "x" for i in range(10))
+    other = inf.batch_complete(df, "p", named_backend, model="m2", **ask).where("id = 3").collect()
+    assert other[0].reply == "m2 p3"
+
+
 def test_incremental_model_refresh_calls_only_for_changed_rows(spark, data_root):
     data_dir = f"{data_root}/odd"
     joined = documents.application_statement_match(spark, data_dir)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditflow.session import checkpoint_root, tables_root
 from creditflow.sources.stage import stage_rows
-from creditflow.sources.store import TableStore
+from creditflow.sources.store import TableStore, file_exists
 from creditflow.sources.tables import SCHEMAS
 
 
@@ -23,16 +23,19 @@ BINARY_FILE = T.StructType([
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table read as a stream of arriving Parquet files named ``<name>*.parquet`` in ``folder``.
+    """A raw table read as a stream of what arrives as ``<name>*.parquet`` in ``folder``.
 
-    New files dropped into the folder (for example ``ocr_ledger-000123.parquet``)
-    are picked up by later micro-batches; files already seen are never read again.
+    Each of these is one Parquet file or, as Spark writes tables, a folder of
+    part files.  New files dropped into ``folder`` (for example
+    ``ocr_ledger-000123.parquet``) or into such a table folder are picked up by
+    later micro-batches; files already seen are never read again.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    if not file_exists(spark, folder):  # Spark takes a pattern that matches nothing for a table still to arrive
+        raise FileNotFoundError(f"no folder {folder} to watch for {name}")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def stage_stream(spark: SparkSession, stage_dir: str, stage_name: str | None = None,

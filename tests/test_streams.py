@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -109,6 +110,46 @@ def test_status_monitor_counts_late_rows(spark, data_root):
     assert counts.agg(F.sum("rows")).collect()[0][0] == len(ledger)
 
 
+def ledger_rows(*seen: tuple[str, str, int]) -> pa.Table:
+    """Ledger rows made up for a test from (processed_at, processing_status, content_length)."""
+    return pa.table({
+        "file_name": [f"PT_Example_0000000{i}.pdf" for i in range(len(seen))],
+        "extracted_layout": ["| Revenue | Rp 1.000 |"] * len(seen),
+        "processed_at": [at for at, _, _ in seen],
+        "processing_status": [status for _, status, _ in seen],
+        "content_length": pa.array([length for _, _, length in seen], pa.int64()),
+    })
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    table = tmp_path / "ocr_ledger.parquet"
+    table.mkdir()
+    ten, eleven = datetime(2024, 5, 1, 10), datetime(2024, 5, 1, 11)
+    drop(table, "part", 0, ledger_rows(("2024-05-01 02:10:00.000 -0800", "PROCESSED", 5),
+                                       ("2024-05-01 03:00:00.000 -0800", "FAILED", 0)))
+    counts = streams.extraction_status_monitor_stream(spark, str(tmp_path))
+    assert rows(counts) == [(ten, "PROCESSED", 1, 5), (eleven, "FAILED", 1, 0)]
+    # more rows arrive as another part and as a file beside the table's folder
+    drop(table, "part", 1, ledger_rows(("2024-05-01 02:59:59.999 -0800", "PROCESSED", 7)))
+    drop(tmp_path, "ocr_ledger", 0, ledger_rows(("2024-05-01 03:30:00.000 -0800", "FAILED", 0)))
+    counts = streams.extraction_status_monitor_stream(spark, str(tmp_path))
+    assert rows(counts) == [(ten, "PROCESSED", 2, 12), (eleven, "FAILED", 2, 0)]
+    applications = tmp_path / "loan_applications.parquet"
+    applications.mkdir()
+    for i in range(2):  # only the first one's statement was read
+        drop(applications, "part", i, pa.table({
+            "id": [i + 1], "company_name": ["PT Example"], "loan_amount": ["Rp 1.000"],
+            "financial_statement_path": [f"@loan_docs/PT_Example_0000000{i}.pdf"], "file_hash": [f"0000000{i}" * 8],
+            "created_at": [ten]}))
+    joined = streams.joined_upsert_stream(spark, str(tmp_path)).collect()
+    assert [(r.id, r.company_name) for r in joined] == [("1", "PT Example")]
+
+
+def test_a_stream_over_a_missing_folder_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streams.joined_upsert_stream(spark, f"{tmp_path}/missing")
+
+
 @pytest.mark.parametrize("fan", [0, 2])
 def test_matching_stream_over_many_small_batches(spark, data_root, fan):
     from creditflow.sources.store import TableStore
